@@ -100,23 +100,22 @@ def row_lags(
     """Add ``{prefix}1..{prefix}n``: the value of the 1st..n-th preceding row.
 
     Rows are grouped in blocks of ``block_rows`` consecutive positions per
-    key; the last ``n`` rows of each block are copied into the next block as
-    context, so every block computes its lags alone and no task ever holds
-    more than ``block_rows + n`` rows of one key.
+    key.  Each of the last ``n`` rows of a block is also emitted once more
+    into the next block as context (one ``explode``, so the input is read
+    once), every block computes its lags alone, and no task ever holds more
+    than ``block_rows + n`` rows of one key.
     """
     blk = F.floor(F.col(pos_col) / F.lit(block_rows)).cast("long")
-    own = df.withColumn("_blk", blk).withColumn("_ctx", F.lit(False))
-    tail = (
-        df.where((F.col(pos_col) % F.lit(block_rows)) >= F.lit(block_rows - n))
-        .select(*keys, pos_col, value_col)
-        .withColumn("_blk", blk + 1)
-        .withColumn("_ctx", F.lit(True))
-    )
-    both = own.unionByName(tail, allowMissingColumns=True)
+    is_tail = (F.col(pos_col) % F.lit(block_rows)) >= F.lit(block_rows - n)
+    copies = F.when(
+        is_tail,
+        F.array(F.struct(blk.alias("b"), F.lit(False).alias("c")), F.struct((blk + 1).alias("b"), F.lit(True).alias("c"))),
+    ).otherwise(F.array(F.struct(blk.alias("b"), F.lit(False).alias("c"))))
+    both = df.select("*", F.explode(copies).alias("_copy")).select(
+        "*", F.col("_copy.b").alias("_blk"), F.col("_copy.c").alias("_ctx")
+    ).drop("_copy")
     w = Window.partitionBy(*keys, "_blk").orderBy(pos_col)
-    lagged = both.select(
-        "*", *[F.lag(value_col, i).over(w).alias(f"{prefix}{i}") for i in range(1, n + 1)]
-    )
+    lagged = both.select("*", *[F.lag(value_col, i).over(w).alias(f"{prefix}{i}") for i in range(1, n + 1)])
     return lagged.where(~F.col("_ctx")).drop("_blk", "_ctx")
 
 

@@ -21,8 +21,12 @@ def _read(name: str) -> str:
 
 def reference_sql(name: str) -> str:
     """The DuckDB SQL of query ``name`` with its fragments expanded."""
-    text = _read(f"{name}.sql")
-    return _INCLUDE.sub(lambda m: _read(f"_{m.group(1)}.sql").rstrip(), text)
+    return _expand(_read(f"{name}.sql"))
+
+
+def _expand(text: str) -> str:
+    """Replace include lines by their fragments, recursively."""
+    return _INCLUDE.sub(lambda m: _expand(_read(f"_{m.group(1)}.sql")).rstrip(), text)
 
 
 def available() -> list[str]:
