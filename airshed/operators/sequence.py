@@ -68,17 +68,15 @@ def forward_fill_strict(
     return j.select(*out)
 
 
-def positions(
-    df: DataFrame, keys: list[str], order: list[Column], time_col: str, bucket: Column | None = None, name: str = "_pos"
-) -> DataFrame:
+def positions(df: DataFrame, keys: list[str], order: list[Column], bucket: Column, name: str = "_pos") -> DataFrame:
     """Add the 0-based position of each row within its key, in ``order``.
 
-    ``order`` must start with ``time_col`` ascending, so that bucket order
-    agrees with row order.  Positions are the count of rows in earlier
-    buckets (from a small per-bucket count table) plus the row number inside
-    the bucket.
+    ``bucket`` must be monotone in ``order`` (e.g. the day of a leading time
+    column, or the high bits of a leading hash), so that bucket order agrees
+    with row order.  Positions are the count of rows in earlier buckets
+    (from a small per-bucket count table) plus the row number inside the
+    bucket.
     """
-    bucket = day_bucket(time_col) if bucket is None else bucket
     b = df.withColumn(BUCKET, bucket)
     counts = b.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)

@@ -23,6 +23,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -53,3 +54,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared checkpoint location."""
     return f"{checkpoint_root(spark)}/airshed-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    Used where several later steps read the same prepared table: it cuts
+    the lineage so no step recomputes the preparation, and the files
+    survive the loss of any executor (unlike a local checkpoint).
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
