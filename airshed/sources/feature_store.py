@@ -1,5 +1,9 @@
 """The keyed hourly feature table: Parquet partitioned by date.
 
+Partitioned writes carry a ``rebalance`` hint on the partition column:
+adaptive execution then groups each date's rows into few files and splits
+a date that is too large for one task.
+
 Upserts never overwrite what they read: the merged dates are first staged
 in a fresh folder under the shared checkpoint location, then swapped in with
 a dynamic partition overwrite that rewrites only the dates that changed.
@@ -12,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.operators.merge import upsert
 from airshed.schemas import OBSERVATION_COLUMNS
 from airshed.session import scratch_dir
 from airshed.sources.csv_history import path_exists
@@ -30,29 +33,46 @@ def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*OBSERVATION_COLUMNS)
 
 
-def upsert_feature_table(spark: SparkSession, winners: DataFrame, path: str) -> int:
-    """Replace the stored rows of every key in ``winners`` by the winner.
+def upsert_table(spark: SparkSession, updates: DataFrame, path: str, keys: list[str], partition: str) -> int:
+    """Replace the stored rows of every key in ``updates`` by the update rows.
 
-    ``winners`` holds at most one row per (station_id, datetime).  Only the
-    dates the winners fall on are read, merged, staged and rewritten.
-    Returns the number of dates rewritten.
+    ``updates`` carries the ``partition`` column.  Only the partitions the
+    updates fall in are read, merged, staged in a fresh folder and swapped
+    in with a dynamic overwrite; other partitions are not touched.  Returns
+    the number of partitions rewritten.
     """
-    w = winners.select(*OBSERVATION_COLUMNS).withColumn(PARTITION, F.to_date("datetime"))
-    touched = w.select(PARTITION).distinct()
-    if path_exists(spark, path):
-        old = spark.read.parquet(path).join(touched, PARTITION, "left_semi")
-        merged = upsert(old.select(*OBSERVATION_COLUMNS), w).withColumn(PARTITION, F.to_date("datetime"))
-    else:
-        merged = w
-    stage = scratch_dir(spark, "feature-upsert")
-    merged.write.partitionBy(PARTITION).parquet(stage)
+    if not path_exists(spark, path):
+        updates.hint("rebalance", partition).write.partitionBy(partition).parquet(path)
+        return spark.read.parquet(path).select(partition).distinct().count()
+    touched = updates.select(partition).distinct()
+    old = spark.read.parquet(path).join(touched, partition, "left_semi")
+    kept = old.join(updates.select(*keys).distinct(), keys, "left_anti")
+    merged = kept.unionByName(updates.select(*old.columns))
+    stage = scratch_dir(spark, "upsert-stage")
+    merged.hint("rebalance", partition).write.partitionBy(partition).parquet(stage)
     staged = spark.read.parquet(stage)
-    n = staged.select(PARTITION).distinct().count()
+    n = staged.select(partition).distinct().count()
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION)
+        .partitionBy(partition)
         .parquet(path)
     )
     _delete(spark, stage)
     return n
+
+
+def write_feature_table(df: DataFrame, path: str) -> None:
+    """Create the feature table from observation rows, partitioned by date."""
+    rows = df.select(*OBSERVATION_COLUMNS).withColumn(PARTITION, F.to_date("datetime"))
+    rows.hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(path)
+
+
+def upsert_feature_table(spark: SparkSession, winners: DataFrame, path: str) -> int:
+    """Replace the stored rows of every (station, hour) in ``winners`` by the winner.
+
+    ``winners`` holds at most one row per key.  Returns the number of dates
+    rewritten.
+    """
+    w = winners.select(*OBSERVATION_COLUMNS).withColumn(PARTITION, F.to_date("datetime"))
+    return upsert_table(spark, w, path, ["station_id", "datetime"], PARTITION)
