@@ -9,9 +9,13 @@ from airshed.functions.aqi import round_half_even_1
 
 
 def one_decimal_text(x, missing: str = "N/A") -> Column:
-    """Value rounded as Python rounds, written with exactly one decimal."""
+    """Value rounded as Python rounds, written with exactly one decimal.
+
+    ``format_string`` writes a NULL argument as text, so missing values are
+    tested first.
+    """
     c = F.col(x) if isinstance(x, str) else x
-    return F.coalesce(F.format_string("%.1f", round_half_even_1(c)), F.lit(missing))
+    return F.when(c.isNull() | F.isnan(c), F.lit(missing)).otherwise(F.format_string("%.1f", round_half_even_1(c)))
 
 
 def minute_stamp(x) -> Column:

@@ -1,7 +1,7 @@
 """Shared fixtures: one local Spark session and the test-data folders.
 
-The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
-``TEST_DATA_DIR`` environment variable.
+The folder holding ``sf0.001``, ``sf0.01``, ``sf0.1`` (and ``odd``) comes
+from the ``TEST_DATA_DIR`` environment variable.
 """
 
 from __future__ import annotations
@@ -14,13 +14,11 @@ from pyspark.sql import SparkSession
 
 
 def data_dir(scale: str) -> str:
-    base = os.environ["TEST_DATA_DIR"]
-    return os.path.join(base, scale)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
 @pytest.fixture(scope="session")
 def spark():
-    checkpoints = tempfile.mkdtemp(prefix="airshed-test-ckpt-")
     s = (
         SparkSession.builder.master("local[4]")
         .appName("airshed-tests")
@@ -28,20 +26,16 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.ui.enabled", "false")
-        .config("spark.driver.memory", "4g")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "6g")
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")
     if not s.sparkContext.getCheckpointDir():
-        s.sparkContext.setCheckpointDir(checkpoints)
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="airshed-test-ckpt-"))
     yield s
 
 
-@pytest.fixture(scope="session")
-def sf001():
-    return data_dir("sf0.01")
-
-
-@pytest.fixture(scope="session")
-def sf0001():
-    return data_dir("sf0.001")
+@pytest.fixture()
+def tmp_dir():
+    return tempfile.mkdtemp(prefix="airshed-test-")
