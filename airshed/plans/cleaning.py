@@ -19,12 +19,13 @@ def coerce_text_history(df: DataFrame) -> DataFrame:
 
     station_id is trimmed and lower-cased; datetime accepts ``YYYY-MM-DD``,
     a space or ``T``, ``HH:MM`` with optional ``:SS`` and an optional
-    ``+00:00``; measures accept plain decimal text only.
+    ``+00:00``; measures accept plain decimal text only.  A measure column
+    the text lacks comes out as NULL.
     """
     return df.select(
         F.lower(F.trim(F.col("station_id"))).alias("station_id"),
         parse_wall_clock("datetime").alias("datetime"),
-        *[parse_decimal(m).alias(m) for m in MEASURES],
+        *[(parse_decimal(m) if m in df.columns else F.lit(None).cast("double")).alias(m) for m in MEASURES],
     )
 
 

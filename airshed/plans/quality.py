@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.cleaning import is_missing, null_if_nan, parse_decimal, parse_wall_clock
 from airshed.functions.time import hour_from_index, hour_index
+from airshed.operators.topk import tail_rows
 from airshed.plans.cleaning import coerce_text_history
 from airshed.schemas import KEYS, MEASURES, OBSERVATION_COLUMNS
 from airshed.sources.tables import read_table
@@ -175,8 +176,7 @@ def latest_rows(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     the top ``n`` per station inside each task before the shuffle.
     """
     r = read_table(spark, root, "readings").select(*OBSERVATION_COLUMNS)
-    w = Window.partitionBy("station_id").orderBy(F.col("datetime").desc())
-    return r.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+    return tail_rows(r, ["station_id"], "datetime", n)
 
 
 def csv_history_reconcile(spark: SparkSession, root: str) -> DataFrame:

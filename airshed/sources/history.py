@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airshed.schemas import OBSERVATION_COLUMNS, text_observation_schema
+from airshed.schemas import OBSERVATION_COLUMNS
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -30,6 +31,10 @@ def read_history(spark: SparkSession, table_path: str, csv_path: str | None = No
     if csv_path and _exists(spark, csv_path):
         from airshed.plans.cleaning import coerce_text_history
 
-        text = spark.read.schema(text_observation_schema()).option("header", True).csv(csv_path)
-        return coerce_text_history(text)
+        text = spark.read.option("header", True).csv(csv_path)
+        text = text.select(*[F.col(c).cast("string") for c in text.columns])
+        from airshed.operators.fill import ensure_columns
+
+        present = [c for c in OBSERVATION_COLUMNS if c in text.columns]
+        return ensure_columns(coerce_text_history(text.select(*present)), OBSERVATION_COLUMNS).select(*OBSERVATION_COLUMNS)
     raise HistoryNotFound(f"no feature table at {table_path!r} and no CSV history at {csv_path!r}")

@@ -73,3 +73,29 @@ def test_upsert_rewrites_only_touched_dates(spark, tmp_dir):
     assert sorted(os.listdir(f"{path}/date=2024-01-03")) == untouched
     got = sorted((r.station_id, r.datetime, r.pm2_5) for r in read_feature_table(spark, path).collect())
     assert got == [("a", T0, 7.0), ("a", T0 + dt.timedelta(hours=48), 5.0), ("b", T0 + dt.timedelta(hours=1), 3.0)]
+
+
+def test_history_falls_back_to_csv_then_fails_clearly(spark, tmp_dir):
+    import pytest
+
+    from airshed.sources.history import HistoryNotFound, read_history
+
+    csv = f"{tmp_dir}/history.csv"
+    # Made-up CSV history for the test; it lacks the dust column on purpose.
+    with open(csv, "w") as fh:
+        cols = [c for c in OBSERVATION_COLUMNS if c != "dust"]
+        fh.write(",".join(cols) + "\n")
+        fh.write(",".join([" AQ-1 ", "2024-01-01T05:00"] + ["1.5"] * (len(cols) - 2)) + "\n")
+    got = read_history(spark, f"{tmp_dir}/missing.parquet", csv).collect()
+    assert len(got) == 1 and got[0].station_id == "aq-1" and got[0].dust is None and got[0].pm2_5 == 1.5
+    with pytest.raises(HistoryNotFound):
+        read_history(spark, f"{tmp_dir}/missing.parquet", f"{tmp_dir}/missing.csv")
+
+
+def test_ensure_columns_and_select_numeric(spark):
+    from airshed.operators.fill import ensure_columns, select_numeric
+
+    df = spark.createDataFrame([("a", T0, 1.0, "x")], "station_id string, datetime timestamp_ntz, pm2_5 double, note string")
+    out = select_numeric(ensure_columns(df, ["pm2_5", "dust"]))
+    assert out.columns == ["station_id", "datetime", "pm2_5", "dust"]
+    assert out.first().dust is None
