@@ -2,10 +2,11 @@
 
 A window partitioned only by station sends all of a station's rows to one
 task; a dense reference site can hold a large share of all readings.  These
-operators split each station's series into time buckets (a day by default),
-work inside each (station, bucket) partition, and stitch the buckets together
-through a small per-bucket summary table — the classic segmented scan.  The
-result is exactly what a single per-station window would give.
+operators split each station's series into time buckets sized to hold about
+a million rows each (see :func:`with_time_buckets`), work inside each
+(station, bucket) partition, and stitch the buckets together through a small
+per-bucket summary table — the classic segmented scan.  The result is exactly
+what a single per-station window would give.
 """
 
 from __future__ import annotations
@@ -18,10 +19,43 @@ from airshed.functions.time import epoch_micros
 BUCKET = "_bucket"
 
 
+# Rows aimed at per (key, time bucket) by the adaptive bucketing below.
+TARGET_BUCKET_ROWS = 1_000_000
+
+
 def day_bucket(time_col: str) -> Column:
     return F.to_date(F.col(time_col))
 
 
+def with_time_buckets(
+    df: DataFrame,
+    keys: list[str],
+    time_col: str,
+    target_rows: int = TARGET_BUCKET_ROWS,
+    basis: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``_tb``: a time bucket whose width is chosen per key.
+
+    A small aggregate gives each key's row count and time span; the span is
+    cut into ``ceil(rows / target_rows)`` equal-width buckets, so a key with
+    a third of all rows gets proportionally more, narrower buckets while a
+    sparse key keeps one.  Bucket numbers grow with time, as the ordered
+    operators require.  The per-key table is tiny and is joined back (and
+    broadcast by adaptive execution).  Widths may be sized from ``basis``, a
+    cheaper table with the same keys and times (e.g. the unfiltered source):
+    any width gives correct results, the width only balances the work.
+    """
+    t = epoch_micros(time_col)
+    stats = (df if basis is None else basis).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_kn"), F.min(t).alias("_t0"), F.max(t).alias("_t1")
+    )
+    pieces = F.ceil(F.col("_kn") / F.lit(target_rows))
+    width = F.greatest(F.lit(1), F.ceil((F.col("_t1") - F.col("_t0") + F.lit(1)) / pieces))
+    widths = stats.select(*keys, "_t0", width.cast("long").alias("_tw"))
+    j = df.join(widths, keys, "inner")
+    return j.withColumn("_tb", F.floor((t - F.col("_t0")) / F.col("_tw")).cast("long")).drop("_t0", "_tw")
+
+
 def _missing(df: DataFrame, c: str) -> Column:
     col = F.col(c)
     if dict(df.dtypes)[c] in ("double", "float"):
@@ -34,17 +68,26 @@ def _present(df: DataFrame, c: str) -> Column:
 
 
 def forward_fill_strict(
-    df: DataFrame, keys: list[str], time_col: str, cols: list[str], bucket: Column | None = None
+    df: DataFrame,
+    keys: list[str],
+    time_col: str,
+    cols: list[str],
+    bucket: Column | None = None,
+    target_rows: int = TARGET_BUCKET_ROWS,
 ) -> DataFrame:
     """Fill each missing value (NULL or NaN) from the latest strictly earlier row.
 
     For every column in ``cols``, a missing value takes the value of the same
     column from the latest row of the same key with an earlier ``time_col``
     that has one.  Rows sharing a time do not fill each other.  Leading gaps
-    stay NULL.  Present values are unchanged.
+    stay NULL.  Present values are unchanged.  Buckets default to adaptive
+    time buckets (:func:`with_time_buckets`).
     """
-    bucket = day_bucket(time_col) if bucket is None else bucket
-    b = df.withColumn(BUCKET, bucket).withColumn("_t", epoch_micros(time_col))
+    if bucket is None:
+        b = with_time_buckets(df, keys, time_col, target_rows).withColumnRenamed("_tb", BUCKET)
+    else:
+        b = df.withColumn(BUCKET, bucket)
+    b = b.withColumn("_t", epoch_micros(time_col))
 
     # Last present value of each column within each (key, bucket).
     last_aggs = [F.max_by(_present(b, c), F.when(~_missing(b, c), F.col("_t"))).alias(f"_last_{c}") for c in cols]

@@ -103,7 +103,8 @@ def test_forward_fill_strictly_earlier(spark):
     ]
     df = spark.createDataFrame(rows, "station_id string, datetime timestamp_ntz, v double")
     got = sorted(
-        (r.station_id, r.datetime, r.v) for r in forward_fill_strict(df, ["station_id"], "datetime", ["v"]).collect()
+        (r.station_id, r.datetime, r.v)
+        for r in forward_fill_strict(df, ["station_id"], "datetime", ["v"], target_rows=2).collect()
     )
     values = [v for _, _, v in got]
     assert values[:4] == [None, 1.0, 1.0, 3.0]
@@ -158,3 +159,27 @@ def test_trend_interpolates_hourly_means(spark):
     df = spark.createDataFrame(rows, "station_id string, datetime timestamp_ntz, aqi double")
     got = [r.aqi for r in trend(df, 3).orderBy("datetime").collect()]
     assert got == [15.0, 25.0, 35.0, 45.0]
+
+
+def test_adaptive_buckets_split_a_dense_station_and_keep_results(spark):
+    """A station with many rows gets many narrow buckets; lags and fills are unchanged."""
+    from airshed.operators.sequence import positions, row_lags, with_time_buckets
+
+    dense = [("hot", T0 + dt.timedelta(seconds=17 * i), float(i)) for i in range(2000)]
+    sparse = [("cold", T0 + dt.timedelta(hours=i), float(i)) for i in range(30)]
+    df = spark.createDataFrame(dense + sparse, "station_id string, datetime timestamp_ntz, v double")
+    b = with_time_buckets(df, ["station_id"], "datetime", target_rows=100)
+    per = {r.station_id: r.n for r in b.groupBy("station_id").agg(F.countDistinct("_tb").alias("n")).collect()}
+    assert per["hot"] >= 15 and per["cold"] == 1
+    assert b.groupBy("station_id", "_tb").count().agg(F.max("count")).first()[0] <= 200
+    pos = positions(b, ["station_id"], [F.col("datetime")], F.col("_tb"))
+    lagged = {(r.station_id, r.v): r for r in row_lags(pos, ["station_id"], "_pos", "v", 3, "lag_", block_rows=64).collect()}
+    for (st, v), r in lagged.items():
+        assert r._pos == int(v)
+        assert r.lag_3 == (v - 3 if v >= 3 else None)
+    rows = [("hot", T0 + dt.timedelta(seconds=17 * i), None if i % 5 else float(i)) for i in range(500)]
+    fdf = spark.createDataFrame(rows, "station_id string, datetime timestamp_ntz, v double")
+    filled = forward_fill_strict(fdf, ["station_id"], "datetime", ["v"], target_rows=7)
+    for r in filled.collect():
+        i = int(round((r.datetime - T0).total_seconds() / 17))
+        assert r.v == float(i - i % 5)
