@@ -76,4 +76,5 @@ def trailing_mean(df: DataFrame, key: str, col: str, n: int, name: str) -> DataF
 
 
 def with_datetime(df: DataFrame) -> Column:
-    return hour_from_index(F.col("h")).alias("datetime")
+    """The grid hour ``h`` of ``df`` as its TIMESTAMP_NTZ start, named ``datetime``."""
+    return hour_from_index(df["h"]).alias("datetime")

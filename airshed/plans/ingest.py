@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.time import epoch_micros
 from airshed.operators import merge
-from airshed.schemas import AIR, KEYS, OBSERVATION_COLUMNS, WEATHER
+from airshed.schemas import AIR, OBSERVATION_COLUMNS, WEATHER
 from airshed.session import scratch_dir
 from airshed.sources import payloads
 from airshed.sources.csv_history import read_history_csv, write_history_csv

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from airshed.schemas import MEASURES, OBSERVATION_COLUMNS, observation_schema
 from airshed.sources.csv_history import append_if_absent, read_history_csv, write_history_csv
