@@ -140,7 +140,9 @@ def forecast_pairs(spark: SparkSession, root: str) -> DataFrame:
         mean_from_tenths(F.sum(aqi_tenths()), F.count(F.lit(1))).alias("actual")
     )
     fh = f.select("*", hour_index("datetime").alias("h")).where(hour_from_index(F.col("h")) == F.col("datetime"))
-    return fh.join(hourly, ["station_id", "h"], "inner").drop("h")
+    return fh.join(hourly, ["station_id", "h"], "inner").select(
+        "run_id", "station_id", "issued_at", "step", "datetime", "pred_aqi", "model_name", "model_version", "actual"
+    )
 
 
 def forecast_accuracy_by_step(spark: SparkSession, root: str) -> DataFrame:
