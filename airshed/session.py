@@ -40,10 +40,18 @@ def build_session(master: str | None = None, app_name: str = "airshed", conf: di
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by the session's ``spark.checkpoint.dir``."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by the session's ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required.  A local session (one machine, so
+    any folder is shared) without the setting gets a fresh temporary one.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="airshed-checkpoints-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
