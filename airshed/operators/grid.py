@@ -43,22 +43,28 @@ def interpolate(df: DataFrame, key: str, cols: list[str], extend_last: bool = Tr
     """
     asc = Window.partitionBy(key).orderBy("h").rowsBetween(Window.unboundedPreceding, 0)
     desc = Window.partitionBy(key).orderBy(F.col("h").desc()).rowsBetween(Window.unboundedPreceding, 0)
+
+    def at(c):
+        return F.when(F.col(c).isNotNull(), F.col("h"))
+
     prev = df.select(
         "*",
-        *[F.last(F.when(F.col(c).isNotNull(), F.struct(F.col("h").alias("t"), F.col(c).alias("v"))), True).over(asc).alias(f"_p_{c}") for c in cols],
+        *[F.last(at(c), True).over(asc).alias(f"_pt_{c}") for c in cols],
+        *[F.last(c, True).over(asc).alias(f"_pv_{c}") for c in cols],
     )
     nxt = prev.select(
         "*",
-        *[F.last(F.when(F.col(c).isNotNull(), F.struct(F.col("h").alias("t"), F.col(c).alias("v"))), True).over(desc).alias(f"_n_{c}") for c in cols],
+        *[F.last(at(c), True).over(desc).alias(f"_nt_{c}") for c in cols],
+        *[F.last(c, True).over(desc).alias(f"_nv_{c}") for c in cols],
     )
     out = []
     for c in df.columns:
         if c in cols:
-            p, n = F.col(f"_p_{c}"), F.col(f"_n_{c}")
-            line = p["v"] + (n["v"] - p["v"]) * ((F.col("h") - p["t"]).cast("double") / (n["t"] - p["t"]).cast("double"))
-            filled = F.when(F.col(c).isNotNull(), F.col(c)).when(p.isNotNull() & n.isNotNull(), line)
+            pt, pv, nt, nv = (F.col(f"_{k}_{c}") for k in ("pt", "pv", "nt", "nv"))
+            line = pv + (nv - pv) * ((F.col("h") - pt).cast("double") / (nt - pt).cast("double"))
+            filled = F.when(F.col(c).isNotNull(), F.col(c)).when(pt.isNotNull() & nt.isNotNull(), line)
             if extend_last:
-                filled = filled.when(p.isNotNull(), p["v"])
+                filled = filled.when(pt.isNotNull(), pv)
             out.append(filled.alias(c))
         else:
             out.append(F.col(c))
