@@ -11,7 +11,7 @@ from airshed.functions import aqi as A
 from airshed.functions.cleaning import null_if_nan
 from airshed.functions.formatting import one_decimal_text
 from airshed.functions.time import add_hours, hour_from_index, hour_index
-from airshed.operators.lags import lag_rows_serve
+from airshed.operators.lags import forecast_seeds, lag_rows_serve
 from airshed.operators.metrics import regression_metrics
 from airshed.operators.scoring import aqi_tenths, mean_from_tenths, score
 from airshed.plans.timeseries import trend
@@ -195,22 +195,6 @@ def forecast_run_catalog(spark: SparkSession, root: str) -> DataFrame:
 LINEAR_WEIGHTS = {1: 0.5, 2: 0.25, 24: 0.25}
 
 
-def seeds(kept: DataFrame, n: int = 24) -> DataFrame:
-    """Per station: the last serving row's time and the last ``n`` AQI values, latest last.
-
-    Stations with fewer than ``n`` serving rows are left out.  A window group
-    limit keeps ``n`` rows per station per task before anything is shuffled,
-    so the collected arrays are bounded by ``n``.
-    """
-    w = Window.partitionBy("station_id").orderBy(F.col("_pos").desc())
-    top = kept.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n)
-    g = top.groupBy("station_id").agg(
-        F.sort_array(F.collect_list(F.struct(F.col("_pos"), F.col("aqi")))).alias("_s"),
-        F.max("datetime").alias("t0"),
-    )
-    return g.where(F.size("_s") == n).select("station_id", "t0", F.transform("_s", lambda e: e["aqi"]).alias("seed"))
-
-
 def linear_recursion(seed_col: str, weights: dict[int, float], horizon: int) -> F.Column:
     """Predictions of a linear model on lags, each fed back as the newest lag.
 
@@ -242,7 +226,7 @@ def linear_recursion(seed_col: str, weights: dict[int, float], horizon: int) ->
 def aqi_forecast_linear(spark: SparkSession, root: str, horizon: int = 72) -> DataFrame:
     """72-hour recursive forecast per station with the fixed linear model on lags."""
     kept = lag_rows_serve(read_table(spark, root, "readings"))
-    s = seeds(kept, max(LINEAR_WEIGHTS))
+    s = forecast_seeds(kept, max(LINEAR_WEIGHTS)).select("station_id", "t0", "seed")
     preds = s.select("station_id", "t0", F.posexplode(linear_recursion("seed", LINEAR_WEIGHTS, horizon)).alias("_i", "pred_aqi"))
     return preds.select(
         "station_id",
