@@ -242,7 +242,7 @@ def repeated_passages(
 
     sorted_texts = run_texts(open_.where(F.col("texts") <= anchor_texts)).repartition("anchor").sortWithinPartitions("anchor")
     place = "doc long, start long, windows long"
-    found = equal.select("doc", "start", "windows").union(sorted_texts.mapInPandas(_sort_texts(length, 2 * CHUNK), place))
+    found = equal.select("doc", "start", "windows").union(sorted_texts.mapInPandas(_sort_texts(length, CHUNK), place))
     large = open_.where(F.col("texts") > anchor_texts)
     if not large.isEmpty():
         windows = stored(run_texts(large).mapInPandas(_hash_windows(length), "doc long, start long, digest binary"), "windows")
