@@ -22,7 +22,7 @@ class TextEncoder:
     are encoded whole.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 250_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -50,6 +50,16 @@ class TextEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; none for a null."""
+        out, some, size = [], [], 0
+        for text in texts:
+            some.append(text)
+            size += len(text or "")
+            if size > 500_000:
+                out += self._encode(some)
+                some, size = [], 0
+        return out + self._encode(some)
+
+    def _encode(self, texts: list[str | None]) -> list[bytes]:
         split = [(START + (t or "")).replace("\n", " \n").split(" ") for t in texts]
         new = set(chain.from_iterable(split)).difference(self.known)
         if len(self.known) + len(new) > self.max_words:
