@@ -71,7 +71,7 @@ def _write_offsets(encoded: DataFrame, folder: str, files: int) -> None:
             yield frame[["doc_id", "n_tokens"]].assign(part=TaskContext.get().partitionId(), start=ends - frame["n_tokens"])
             before = int(ends.iloc[-1]) if len(ends) else before
 
-    ordered = encoded.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", "n_tokens", "ids")
+    ordered = encoded.select("doc_id", "n_tokens").repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", "n_tokens")
     placed = ordered.mapInPandas(number, "doc_id long, n_tokens long, part int, start long")
     placed = stored(placed, "offsets")
     base, bases = 0, []

@@ -4,78 +4,110 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
-from itertools import chain
 
 START = "\ud800"  # marks a text's first word; no UTF-8 text holds it
 LONG_GAP = re.compile(r"\s{3}|\s\s\Z")
 
 
+def byte_letters() -> dict[int, str]:
+    """The character by which byte-level vocabularies write each byte: its own if visible, else one from 256 on."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
+class Known(dict):
+    """Remembers what ``find`` gives for each key; of those not asked for lately, ``turn`` forgets."""
+
+    def __init__(self, find):
+        super().__init__()
+        self.find, self.older = find, {}
+
+    def __missing__(self, key):
+        value = self[key] = self.older[key] if key in self.older else self.find(key)
+        return value
+
+    def turn(self) -> None:
+        self.older = dict(self)
+        self.clear()
+
+
 class TextEncoder:
     """Encodes texts with a ``tokenizers`` file.
 
-    The supported tokenizers never join two words over white space: byte-level
-    BPE cuts before a white-space character that follows or precedes a visible
-    one, and the lower-casing word BPE drops white space.  So a text's ids are
-    those of its words, each with the blank or line break before it, and each
-    word is encoded once and looked up from then on.  Texts with longer gaps
-    are encoded whole.
+    The supported tokenizers are byte-level and never join two words over white
+    space: they cut before a white-space character that follows or precedes a
+    visible one, or drop white space.  So a text's ids are those of its words,
+    each with the blank or line break before it, and each word is encoded once
+    and looked up from then on.  Texts with longer gaps are encoded whole.
+
+    Words of plain letters, which are most, go straight to the merging model.
     """
 
-    def __init__(self, path: str, max_words: int = 500_000):
+    def __init__(self, path: str, max_words: int = 300_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.vocab_size = self.tokenizer.get_vocab_size()
+        self.letters = byte_letters()
+        a, blank_a, capital, *marks = self._raw(["a", " a", "A", "\n", ".", ","])
+        self.lead = {" ": self.letters[0x20] if a != blank_a else "", "\n": "", START: ""}
+        self.lower = a == capital
+        self.marks = dict(zip("\n.,", marks)) | {"": b""}
         self.max_words = max_words
-        self.known: dict[str, bytes | None] = {}
+        self.known = Known(self._ids)
         self.blank: dict[str, bytes] = {}
 
     def _raw(self, texts: list[str]) -> list[bytes]:
-        import numpy as np
-
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        return [array("I", x.ids).tobytes() for x in found]
 
-    def _learn(self, words: list[str]) -> None:
-        spelled = [w[1:] if w[:1] == START else w if w[:1] == "\n" else " " + w for w in words]
-        for word, text, ids in zip(words, spelled, self._raw(spelled)):
+    def _plain(self, word: str) -> bytes | None:
+        """Ids of a word of Latin letters with at most a full stop or comma at its end."""
+        first = word[:1] if word[:1] in (START, "\n") else ""
+        last = word[-1:] if word[-1:] in (".", ",") else ""
+        letters = word[len(first) : len(word) - len(last)]
+        if not letters.isalpha() or max(letters) > "\xff":
+            return None
+        if self.lower:
+            letters = letters.lower()
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(self.letters)
+        if last and (known := self.known.get(word[:-1])):
+            return known + self.marks[last]
+        ids = [t.id for t in self.model.tokenize(self.lead[first or " "] + letters)]
+        return self.marks["\n" if first == "\n" else ""] + array("I", ids).tobytes() + self.marks[last]
+
+    def _ids(self, word: str) -> bytes | None:
+        """Ids of a word with what stands before it; None, and an entry in ``blank``, if no visible character follows."""
+        ids = self._plain(word)
+        if ids is None:
+            text = word[1:] if word[:1] == START else word if word[:1] == "\n" else " " + word
+            ids = self._raw([text])[0]
             if word[:1] != START and (len(text) == 1 or text[1].isspace()):
                 self.blank[word] = ids
-                self.known[word] = None  # the join in encode() fails on it
-            else:
-                self.known[word] = ids
+                return None
+        return ids
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; none for a null."""
-        out, some, size = [], [], 0
-        for text in texts:
-            some.append(text)
-            size += len(text or "")
-            if size > 500_000:
-                out += self._encode(some)
-                some, size = [], 0
-        return out + self._encode(some)
-
-    def _encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [(START + (t or "")).replace("\n", " \n").split(" ") for t in texts]
-        new = set(chain.from_iterable(split)).difference(self.known)
-        if len(self.known) + len(new) > self.max_words:
-            self.known.clear()
-            self.blank.clear()
-            new = set(chain.from_iterable(split))
-        self._learn(list(new))
         out = []
-        for text, words in zip(texts, split):
+        for text in texts:
+            words = (START + (text or "")).replace("\n", " \n").split(" ")
             try:
                 out.append(b"".join(map(self.known.__getitem__, words)))
-            except TypeError:
+            except TypeError:  # a blank after a blank
                 if LONG_GAP.search(text):
                     out += self._raw([text])
                 else:
                     out.append(b"".join(self.blank[w] if w in self.blank else self.known[w] for w in words))
+            if len(self.known) > self.max_words:
+                self.known.turn()
         return out
 
 
