@@ -23,17 +23,6 @@ BUCKET = "_bucket"
 TARGET_BUCKET_ROWS = 1_000_000
 
 
-def per_key(summary: DataFrame) -> DataFrame:
-    """Mark a per-key summary table for broadcasting.
-
-    Used only for tables with one row per station, or per station and
-    bucket, whose size is bounded by the station count (and the number of
-    million-row buckets), never by the raw rows.  Broadcasting them up front
-    keeps the large side from being shuffled just to be joined back.
-    """
-    return F.broadcast(summary)
-
-
 def day_bucket(time_col: str) -> Column:
     return F.to_date(F.col(time_col))
 
@@ -51,8 +40,8 @@ def with_time_buckets(
     cut into ``ceil(rows / target_rows)`` equal-width buckets, so a key with
     a third of all rows gets proportionally more, narrower buckets while a
     sparse key keeps one.  Bucket numbers grow with time, as the ordered
-    operators require.  The per-key table is tiny and is joined back (and
-    broadcast by adaptive execution).  Widths may be sized from ``basis``, a
+    operators require.  The per-key table is joined back, by broadcast only
+    where Spark finds it small enough.  Widths may be sized from ``basis``, a
     cheaper table with the same keys and times (e.g. the unfiltered source):
     any width gives correct results, the width only balances the work.
     """
@@ -63,7 +52,7 @@ def with_time_buckets(
     pieces = F.ceil(F.col("_kn") / F.lit(target_rows))
     width = F.greatest(F.lit(1), F.ceil((F.col("_t1") - F.col("_t0") + F.lit(1)) / pieces))
     widths = stats.select(*keys, "_t0", width.cast("long").alias("_tw"))
-    j = df.join(per_key(widths), keys, "inner")
+    j = df.join(widths, keys, "inner")
     return j.withColumn("_tb", F.floor((t - F.col("_t0")) / F.col("_tw")).cast("long")).drop("_t0", "_tw")
 
 
@@ -108,7 +97,7 @@ def forward_fill_strict(
     carry = summary.select(
         *keys, BUCKET, *[F.last(f"_last_{c}", ignorenulls=True).over(w_sum).alias(f"_carry_{c}") for c in cols]
     )
-    j = b.join(per_key(carry), keys + [BUCKET], "inner")
+    j = b.join(carry, keys + [BUCKET], "inner")
     w_in = Window.partitionBy(*keys, BUCKET).orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
     out = []
     for c in df.columns:
@@ -135,7 +124,7 @@ def positions(df: DataFrame, keys: list[str], order: list[Column], bucket: Colum
     counts = b.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, BUCKET, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
-    j = b.join(per_key(offsets), keys + [BUCKET], "inner")
+    j = b.join(offsets, keys + [BUCKET], "inner")
     w_in = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     return j.withColumn(name, (F.col("_off") + F.row_number().over(w_in) - 1).cast("long")).drop("_off", BUCKET)
 
@@ -173,4 +162,4 @@ def row_lags(
 
 def key_counts(df: DataFrame, keys: list[str], name: str = "_m") -> DataFrame:
     """Rows per key, as a small table to join back (marked for broadcasting)."""
-    return per_key(df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)))
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

@@ -15,6 +15,7 @@ from airshed.operators.lags import forecast_seeds, lag_rows_serve
 from airshed.operators.metrics import regression_metrics
 from airshed.operators.scoring import aqi_tenths, mean_from_tenths, score
 from airshed.plans.timeseries import trend
+from airshed.session import scratch_dir
 from airshed.sources.tables import read_table
 
 TODAY = "2025-01-20"
@@ -62,16 +63,22 @@ def day_report(forecasts: DataFrame, today: str = TODAY, k: int = 0) -> DataFram
 
 
 def forecast_day_report(spark: SparkSession, root: str, today: str = TODAY, k: int = 0) -> DataFrame:
-    """Hourly forecast of day ``today + k`` from each station's latest run, with categories."""
-    return day_report(distinct_forecasts(spark, root), today, k)
+    """Hourly forecast of day ``today + k`` from each station's latest run, with categories.
+
+    Also exports the day as CSV, one folder per station, under the checkpoint location.
+    """
+    report = day_report(distinct_forecasts(spark, root), today, k)
+    export_forecast_day(report, scratch_dir(spark, "forecast-day"))
+    return report
 
 
 def export_forecast_day(report: DataFrame, path: str) -> None:
-    """Write a day report as headered CSV: datetime, AQI (pred), AQI Category."""
+    """Write a day report as headered CSV (datetime, AQI (pred), AQI Category), one folder per station."""
     (
-        report.orderBy("station_id", "datetime")
+        report.repartition("station_id").sortWithinPartitions("station_id", "datetime")
         .select("station_id", "datetime", F.col("pred_text").alias("AQI (pred)"), F.col("category").alias("AQI Category"))
-        .write.option("header", True)
+        .write.partitionBy("station_id")
+        .options(header=True, timestampNTZFormat="yyyy-MM-dd HH:mm:ss")
         .csv(path)
     )
 
@@ -92,7 +99,7 @@ def forecast_vs_actual(spark: SparkSession, root: str, today: str = TODAY) -> Da
     The actual side only computes the trend of stations that have a forecast
     that day: readings are semi-joined to that small station set first.
     """
-    fc = forecast_day_report(spark, root, today, 0).select("station_id", "datetime", "pred_aqi")
+    fc = day_report(distinct_forecasts(spark, root), today, 0).select("station_id", "datetime", "pred_aqi")
     stations = fc.select("station_id").distinct()
     r = read_table(spark, root, "readings").join(stations, "station_id", "left_semi")
     actual = (
@@ -113,9 +120,9 @@ def history_with_forecast(spark: SparkSession, root: str, today: str = TODAY, n:
     shuffle.
     """
     as_of = f"{today} 00:00:00"
-    kept = lag_rows_serve(read_table(spark, root, "readings")).where(
-        F.col("datetime") <= F.lit(as_of).cast("timestamp_ntz")
-    )
+    # Lags only look back, so later readings can go before the lags are built.
+    until = F.col("datetime") <= F.lit(as_of).cast("timestamp_ntz")
+    kept = lag_rows_serve(read_table(spark, root, "readings").where(until))
     w = Window.partitionBy("station_id").orderBy(F.col("_pos").desc())
     actual = kept.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).select(
         "station_id", "datetime", F.col("aqi").alias("value"), F.lit("actual").alias("series")
@@ -127,22 +134,24 @@ def history_with_forecast(spark: SparkSession, root: str, today: str = TODAY, n:
 
 
 def forecast_pairs(spark: SparkSession, root: str) -> DataFrame:
-    """Stored forecasts with a prediction, paired with the hour's mean actual AQI.
+    """Stored forecasts with a prediction, paired with the mean actual AQI of the hour that begins at their time.
 
-    Forecast times are hour starts (a run's last observed hour plus whole
-    hours), so the actual is the mean over the clock hour of the forecast's
-    time.  Readings are reduced to one row per station and hour first, with
-    the AQI summed as exact tenths.
+    Most forecasts are for full hours and share one mean per station and clock
+    hour.  The others are matched with the single readings of the two clock
+    hours that their 60 minutes touch.  The AQI is summed as exact tenths.
     """
-    f = distinct_forecasts(spark, root).where(null_if_nan("pred_aqi").isNotNull())
+    f = distinct_forecasts(spark, root).where(null_if_nan("pred_aqi").isNotNull()).withColumn("h", hour_index("datetime"))
     s = score(read_table(spark, root, "readings").select("station_id", "datetime", *A_INPUTS), only_scored=True)
-    hourly = s.groupBy("station_id", hour_index("datetime").alias("h")).agg(
-        mean_from_tenths(F.sum(aqi_tenths()), F.count(F.lit(1))).alias("actual")
-    )
-    fh = f.select("*", hour_index("datetime").alias("h")).where(hour_from_index(F.col("h")) == F.col("datetime"))
-    return fh.join(hourly, ["station_id", "h"], "inner").select(
-        "run_id", "station_id", "issued_at", "step", "datetime", "pred_aqi", "model_name", "model_version", "actual"
-    )
+    s = s.select("station_id", hour_index("datetime").alias("h"), F.col("datetime").alias("at"), aqi_tenths().alias("tenths"))
+    mean = mean_from_tenths(F.sum("tenths"), F.count(F.lit(1))).alias("actual")
+    columns = ["run_id", "station_id", "issued_at", "step", "datetime", "pred_aqi", "model_name", "model_version"]
+
+    full = hour_from_index(F.col("h")) == F.col("datetime")
+    on_hour = f.where(full).join(s.groupBy("station_id", "h").agg(mean), ["station_id", "h"]).select(*columns, "actual")
+    touched = f.where(~full).select(*columns, F.explode(F.array("h", F.col("h") + 1)).alias("h"))
+    within = (F.col("at") >= F.col("datetime")) & (F.col("at") < add_hours("datetime", F.lit(1)))
+    off_hour = touched.join(s, ["station_id", "h"]).where(within).groupBy(*columns).agg(mean)
+    return on_hour.union(off_hour)
 
 
 def forecast_accuracy_by_step(spark: SparkSession, root: str) -> DataFrame:
@@ -151,6 +160,14 @@ def forecast_accuracy_by_step(spark: SparkSession, root: str) -> DataFrame:
     return m.select("step", F.col("n").alias("pairs"), "mae", "rmse", "r2", "accuracy")
 
 
+def aqi_forecast_accuracy_by_horizon_day(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of stored forecasts by calendar days from issue to target, to size the useful horizon."""
+    days = F.datediff(F.to_date("datetime"), F.to_date("issued_at"))
+    pairs = forecast_pairs(spark, root).withColumn("days_ahead", days)
+    m = regression_metrics(pairs, ["days_ahead"], "actual", "pred_aqi")
+    return m.select("days_ahead", F.col("n").alias("pairs"), "mae", "rmse", "r2", "accuracy")
+
+
 def forecast_accuracy_by_model_version(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy of stored forecasts per registered model version."""
     pairs = forecast_pairs(spark, root)

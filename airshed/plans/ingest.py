@@ -11,6 +11,7 @@ from airshed.schemas import AIR, OBSERVATION_COLUMNS, WEATHER
 from airshed.session import scratch_dir
 from airshed.sources import payloads
 from airshed.sources.csv_history import read_history_csv, write_history_csv
+from airshed.sources.feature_store import read_feature_table, upsert_feature_table, write_feature_table
 from airshed.sources.tables import read_table
 
 POLL_CARRY = ["station_id", "polled_at"]
@@ -25,16 +26,28 @@ def decoded_polls(spark: SparkSession, root: str) -> DataFrame:
     return payloads.decode(distinct_polls(spark, root), "poll_id", "http_status")
 
 
+def set_aside(bad: DataFrame, purpose: str) -> str:
+    """Write undecodable payloads with their reason to a fresh folder under the checkpoint location."""
+    path = scratch_dir(bad.sparkSession, f"quarantine-{purpose}")
+    bad.write.parquet(path)
+    return path
+
+
+def usable_feed_rows(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    """Rows of one feed's usable payloads; polls that cannot be decoded are set aside."""
+    decoded = decoded_polls(spark, root)
+    set_aside(payloads.quarantine(decoded, "poll_id", ["station_id"]), feed)
+    return payloads.feed_rows(decoded.where(F.col("http_status") == 200), feed, ["poll_id", "station_id"])
+
+
 def weather_payload_rows(spark: SparkSession, root: str) -> DataFrame:
     """One typed row per hour of every usable weather payload."""
-    d = decoded_polls(spark, root).where(F.col("http_status") == 200)
-    return payloads.feed_rows(d, "weather", ["poll_id", "station_id"])
+    return usable_feed_rows(spark, root, "weather")
 
 
 def air_payload_rows(spark: SparkSession, root: str) -> DataFrame:
     """One typed row per hour of every usable air-quality payload."""
-    d = decoded_polls(spark, root).where(F.col("http_status") == 200)
-    return payloads.feed_rows(d, "air", ["poll_id", "station_id"])
+    return usable_feed_rows(spark, root, "air")
 
 
 def join_feeds(spark: SparkSession, root: str) -> DataFrame:
@@ -68,15 +81,21 @@ def new_rows_only(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_if_absent(spark: SparkSession, root: str) -> DataFrame:
-    """The stored history plus arrivals for unseen hours; stored rows always win."""
+    """The CSV history of the stored rows plus arrivals for unseen hours; stored rows always win."""
     history = read_table(spark, root, "readings").select(*OBSERVATION_COLUMNS)
-    return history.unionByName(new_rows_only(spark, root).select(*OBSERVATION_COLUMNS))
+    merged = history.unionByName(new_rows_only(spark, root).select(*OBSERVATION_COLUMNS))
+    return through_csv(merged, "csv-history")
 
 
 def feature_table_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The feature table after upserting arrivals: the newest arrival replaces a key."""
-    winners = merge.last_arrival_per_key(latest_as_of(spark, root))
-    return merge.upsert(read_table(spark, root, "readings"), winners)
+    """The feature table after upserting arrivals: the newest arrival replaces a key.
+
+    Works on a date-partitioned copy under the checkpoint location.
+    """
+    path = f"{scratch_dir(spark, 'features')}/table"
+    write_feature_table(read_table(spark, root, "readings"), path)
+    upsert_feature_table(spark, merge.last_arrival_per_key(latest_as_of(spark, root)).persist(), path)
+    return read_feature_table(spark, path)
 
 
 def ingest_lag_by_station(spark: SparkSession, root: str) -> DataFrame:
@@ -134,8 +153,10 @@ def backfill_rows(decoded: DataFrame) -> DataFrame:
 
 
 def history_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly history built from landed backfill chunks (overlaps kept as they are)."""
-    return backfill_rows(decoded_chunks(spark, root))
+    """Hourly CSV history built from landed backfill chunks (overlaps kept); bad chunks are set aside."""
+    decoded = decoded_chunks(spark, root)
+    set_aside(payloads.quarantine(decoded, "chunk_id", ["station_id"]), "backfill")
+    return through_csv(backfill_rows(decoded), "backfill")
 
 
 def backfill_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -143,16 +164,13 @@ def backfill_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return payloads.quarantine(decoded_chunks(spark, root), "chunk_id", ["station_id"])
 
 
-def export_backfill(spark: SparkSession, root: str, out_path: str) -> None:
-    """Write the backfilled history as a headered CSV sorted by station and time."""
-    write_history_csv(history_backfill(spark, root), out_path)
+def through_csv(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write observations as sorted, headered CSV to a fresh folder under the checkpoint location and read them back."""
+    path = scratch_dir(rows.sparkSession, purpose)
+    write_history_csv(rows, path)
+    return read_history_csv(rows.sparkSession, path)
 
 
 def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
-    """The history written as sorted headered CSV and read back with the declared schema.
-
-    The files go to a fresh folder under the shared checkpoint location.
-    """
-    path = scratch_dir(spark, "csv-round-trip")
-    write_history_csv(read_table(spark, root, "readings"), path)
-    return read_history_csv(spark, path)
+    """The history written as sorted headered CSV and read back with the declared schema."""
+    return through_csv(read_table(spark, root, "readings"), "csv-round-trip")

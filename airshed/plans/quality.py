@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.cleaning import is_missing, null_if_nan, parse_decimal, parse_wall_clock
-from airshed.functions.time import hour_from_index, hour_index
+from airshed.functions.time import epoch_micros, hour_from_index, hour_index
 from airshed.operators.topk import tail_rows
 from airshed.plans.cleaning import coerce_text_history
 from airshed.schemas import KEYS, MEASURES, OBSERVATION_COLUMNS
@@ -223,3 +223,24 @@ def csv_history_reconcile(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("agree", zero).alias("agree"),
         F.coalesce("differ", zero).alias("differ"),
     )
+
+
+def station_outage_alerts(
+    spark: SparkSession, root: str, at: str = "2025-01-20 00:00:00", max_age_hours: float = 6, since: str = "2024-11-01"
+) -> DataFrame:
+    """Stations in service whose latest reading at time ``at`` is older than ``max_age_hours``, or missing.
+
+    ``start_date`` to ``end_date`` is what a backfill request should cover.
+    """
+    now = F.lit(at).cast("timestamp_ntz")
+    today = F.to_date(now)
+    open_ = (F.col("commissioned_on") <= today) & (F.col("decommissioned_on").isNull() | (F.col("decommissioned_on") >= today))
+    stations = read_table(spark, root, "stations").where(open_)
+    last = read_table(spark, root, "readings").where(F.col("datetime") <= now)
+    last = last.groupBy("station_id").agg(F.max("datetime").alias("last_datetime"))
+    silent = (epoch_micros(now) - epoch_micros("last_datetime")) / F.lit(3_600_000_000)
+    rows = stations.join(last, "station_id", "left").withColumn("hours_silent", silent)
+    start = F.coalesce(F.to_date("last_datetime"), F.greatest("commissioned_on", F.to_date(F.lit(since))))
+    return rows.where(F.col("hours_silent").isNull() | (F.col("hours_silent") > max_age_hours)).select(
+        "station_id", "latitude", "longitude", "last_datetime", "hours_silent", start.alias("start_date"), today.alias("end_date")
+    )

@@ -51,6 +51,22 @@ def aqi_scores(spark: SparkSession, root: str) -> DataFrame:
     return scored_readings(spark, root).select("station_id", "datetime", "aqi", "dominant_pollutant", "category")
 
 
+def pollutant_exceedance_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Clock hours per station and month in which a pollutant's sub-index exceeds 100, and in which it has one.
+
+    The index steps from 100 to 101 between bands, so anything past the middle
+    of that step exceeds.
+    """
+    r = read_table(spark, root, "readings")
+    subs = r.select("station_id", hour_index("datetime").alias("h"), *A.subindex_columns())
+    hourly = subs.groupBy("station_id", "h").agg(*[F.max(c).alias(c) for c in A.SUBINDEX_COLUMNS])
+    labelled = [F.struct(F.lit(label).alias("pollutant"), F.col(f"sub_{p}").alias("sub")) for p, label in A.POLLUTANT_LABELS]
+    rows = hourly.select("station_id", month_start(hour_from_index(F.col("h"))).alias("month"), F.inline(F.array(*labelled)))
+    return rows.where("sub is not null").groupBy("station_id", "month", "pollutant").agg(
+        F.count("*").alias("scored_hours"), F.count_if(F.col("sub") > 100.5).alias("exceedance_hours")
+    )
+
+
 def aqi_category_colour(spark: SparkSession, root: str) -> DataFrame:
     """Health category and colour of every stored forecast value."""
     f = read_table(spark, root, "issued_forecasts")

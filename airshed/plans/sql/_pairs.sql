@@ -1,11 +1,13 @@
 -- @include scored
-, hourly AS (
-  SELECT station_id, date_trunc('hour', datetime) AS hour,
+, fd AS (SELECT DISTINCT ON (run_id, step) * FROM issued_forecasts ORDER BY run_id, step),
+hourly AS (
+  SELECT fd.run_id, fd.step,
          CAST(sum(CAST(round(aqi * 10) AS BIGINT)) AS DOUBLE) / (count(*) * 10.0::DOUBLE) AS actual
-  FROM scored WHERE aqi IS NOT NULL GROUP BY ALL
+  FROM fd JOIN scored ON fd.station_id = scored.station_id AND scored.datetime >= fd.datetime
+    AND scored.datetime < fd.datetime + INTERVAL 1 HOUR
+  WHERE aqi IS NOT NULL GROUP BY ALL
 ),
-fd AS (SELECT DISTINCT ON (run_id, step) * FROM issued_forecasts ORDER BY run_id, step),
 pairs AS (
-  SELECT fd.*, h.actual FROM fd JOIN hourly h ON fd.station_id = h.station_id AND fd.datetime = h.hour
+  SELECT fd.*, h.actual FROM fd JOIN hourly h ON fd.run_id = h.run_id AND fd.step = h.step
   WHERE fd.pred_aqi IS NOT NULL AND NOT isnan(fd.pred_aqi)
 )

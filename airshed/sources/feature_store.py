@@ -13,6 +13,8 @@ across partitions.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,39 +35,79 @@ def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*OBSERVATION_COLUMNS)
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether a table's first write came to its end.
+
+    Then there are notes of swaps beside it; a crashed write only leaves a folder.
+    """
+    return path_exists(spark, f"{path}-swaps/_SUCCESS")
+
+
+def _replace_partitions(df: DataFrame, path: str, partition: str) -> None:
+    """Write the partitions that occur in ``df``; others stay."""
+    (
+        df.hint("rebalance", partition)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition)
+        .parquet(path)
+    )
+
+
+def finish_swap(spark: SparkSession, path: str, partition: str) -> None:
+    """Complete an upsert that was stopped between staging its dates and replacing them.
+
+    An upsert notes its staged folder beside the table before it touches the
+    table, and an empty note when it is done.  Replacing dates twice does no
+    harm.
+    """
+    notes = f"{path}-swaps"
+    if is_committed(spark, path):
+        last = spark.read.schema("at long, stage string").json(notes).orderBy(F.desc("at")).first()
+        if last and last["stage"]:
+            _replace_partitions(spark.read.parquet(last["stage"]), path, partition)
+            _note_swap(spark, notes, last["at"] + 1, None)
+
+
+def _note_swap(spark: SparkSession, notes: str, at: int, stage: str | None) -> None:
+    spark.createDataFrame([(at, stage)], "at long, stage string").coalesce(1).write.mode("append").json(notes)
+
+
 def upsert_table(spark: SparkSession, updates: DataFrame, path: str, keys: list[str], partition: str) -> int:
     """Replace the stored rows of every key in ``updates`` by the update rows.
 
-    ``updates`` carries the ``partition`` column.  Only the partitions the
-    updates fall in are read, merged, staged in a fresh folder and swapped
-    in with a dynamic overwrite; other partitions are not touched.  Returns
-    the number of partitions rewritten.
+    ``updates`` carries the ``partition`` column, a date.  Only the dates that
+    the updates fall in are read, merged, staged in a fresh folder and swapped
+    in with a dynamic overwrite; other dates are not touched.  If the job stops
+    during the swap, the next call finishes it first.  Returns the number of
+    dates rewritten.
     """
-    if not path_exists(spark, path):
-        updates.hint("rebalance", partition).write.partitionBy(partition).parquet(path)
-        return spark.read.parquet(path).select(partition).distinct().count()
-    touched = updates.select(partition).distinct()
-    old = spark.read.parquet(path).join(touched, partition, "left_semi")
+    dates = [r[0] for r in updates.select(partition).distinct().collect()]
+    if not is_committed(spark, path):
+        _replace_partitions(updates, path, partition)
+        _note_swap(spark, f"{path}-swaps", time.time_ns(), None)
+        return len(dates)
+    finish_swap(spark, path, partition)
+    old = spark.read.parquet(path).where(F.col(partition).isin(dates))
     kept = old.join(updates.select(*keys).distinct(), keys, "left_anti")
     merged = kept.unionByName(updates.select(*old.columns))
     stage = scratch_dir(spark, "upsert-stage")
     merged.hint("rebalance", partition).write.partitionBy(partition).parquet(stage)
-    staged = spark.read.parquet(stage)
-    n = staged.select(partition).distinct().count()
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(path)
-    )
+    at = time.time_ns()
+    _note_swap(spark, f"{path}-swaps", at, stage)
+    _replace_partitions(spark.read.parquet(stage), path, partition)
+    _note_swap(spark, f"{path}-swaps", at + 1, None)
     _delete(spark, stage)
-    return n
+    return len(dates)
 
 
 def write_feature_table(df: DataFrame, path: str) -> None:
-    """Create the feature table from observation rows, partitioned by date."""
-    rows = df.select(*OBSERVATION_COLUMNS).withColumn(PARTITION, F.to_date("datetime"))
-    rows.hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(path)
+    """Create the feature table from observation rows, partitioned by date.
+
+    Also completes a table whose first write was stopped.
+    """
+    _replace_partitions(df.select(*OBSERVATION_COLUMNS).withColumn(PARTITION, F.to_date("datetime")), path, PARTITION)
+    _note_swap(df.sparkSession, f"{path}-swaps", time.time_ns(), None)
 
 
 def upsert_feature_table(spark: SparkSession, winners: DataFrame, path: str) -> int:

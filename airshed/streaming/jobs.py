@@ -32,6 +32,7 @@ from airshed.session import scratch_dir
 from airshed.sources import payloads
 from airshed.sources.csv_history import append_if_absent, path_exists
 from airshed.sources.feature_store import (
+    is_committed,
     read_feature_table,
     upsert_feature_table,
     upsert_table,
@@ -179,7 +180,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, out: str) -> None:
         cand = merge.last_arrival_per_key(arrivals).join(
             arrivals.select(*KEYS, "poll_id", "polled_at"), KEYS + ["poll_id"], "inner"
         ).dropDuplicates(KEYS)
-        if path_exists(spark, winners_path):
+        if is_committed(spark, winners_path):
             prior = spark.read.parquet(winners_path).select(
                 *KEYS, F.col("polled_at").alias("_pt"), F.col("poll_id").alias("_pi")
             )
@@ -213,7 +214,7 @@ def run_hourly_ingest(
     On first start the feature table is created from the stored readings.
     """
     features_path = f"{out}/features"
-    if not path_exists(spark, features_path):
+    if not is_committed(spark, features_path):
         write_feature_table(spark.read.parquet(readings_path), features_path)
     polls = stream_source(spark, polls_path, POLLS_SCHEMA, max_files)
     writer = polls.writeStream.foreachBatch(lambda b, _e: ingest_batch(spark, b, out))
