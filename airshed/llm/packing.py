@@ -38,8 +38,8 @@ def cut_documents(
         encode = encoder(tokenizer).encode
         for frame in frames:
             rows = []
-            for at in range(0, len(frame), 500):
-                part = frame.iloc[at : at + 500]
+            for at in range(0, len(frame), 1_000):
+                part = frame.iloc[at : at + 1_000]
                 for doc, ids in zip(part["doc"], encode([t if isinstance(t, str) else None for t in part["text"]])):
                     ids += end
                     n = len(ids) // 4

@@ -43,8 +43,8 @@ def write_token_files(
         if to_ids.vocab_size > 1 << 8 * id_bytes:
             raise ValueError(f"{to_ids.vocab_size} ids do not fit {id_bytes} bytes")
         for frame in frames:
-            for at in range(0, len(frame), 500):
-                part = frame.iloc[at : at + 500]
+            for at in range(0, len(frame), 1_000):
+                part = frame.iloc[at : at + 1_000]
                 found = to_ids.encode([t if isinstance(t, str) else None for t in part["text"]])
                 found = [np.frombuffer(x, "<u4").astype(f"<u{id_bytes}").tobytes() for x in found]
                 yield pd.DataFrame({"doc_id": part["doc"], "n_tokens": [len(x) // id_bytes + 1 for x in found], "ids": found})

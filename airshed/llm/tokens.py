@@ -8,6 +8,7 @@ from array import array
 from functools import lru_cache
 
 START = "\ud800"  # marks a text's first word; no UTF-8 text holds it
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # the apostrophe can start a token with letters
 LONG_GAP = re.compile(r"\s{3}|\s\s\Z")
 
 
@@ -43,7 +44,9 @@ class TextEncoder:
     each with the blank or line break before it, and each word is encoded once
     and looked up from then on.  Texts with longer gaps are encoded whole.
 
-    Words of plain letters, which are most, go straight to the merging model.
+    Words of plain letters, which are most, go straight to the merging model,
+    once for all their forms: with other marks behind them, and where the
+    tokenizer ignores case and white space, capitals and line breaks.
     """
 
     def __init__(self, path: str, max_words: int = 300_000):
@@ -55,10 +58,11 @@ class TextEncoder:
         self.model = self.tokenizer.model
         self.vocab_size = self.tokenizer.get_vocab_size()
         self.letters = byte_letters()
-        a, blank_a, capital, *marks = self._raw(["a", " a", "A", "\n", ".", ","])
-        self.lead = {" ": self.letters[0x20] if a != blank_a else "", "\n": "", START: ""}
+        a, blank_a, capital = self._raw(["a", " a", "A"])
+        self.lead = {" ": " " if a != blank_a else "", "\n": "", START: ""}
         self.lower = a == capital
-        self.marks = dict(zip("\n.,", marks)) | {"": b""}
+        self.merged = Known(self._merge)
+        self.marks = Known(lambda marks: self._raw([marks])[0])
         self.max_words = max_words
         self.known = Known(self._ids)
         self.blank: dict[str, bytes] = {}
@@ -67,21 +71,25 @@ class TextEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
+    def _merge(self, word: str) -> bytes:
+        """Ids of Latin letters, which a blank may precede."""
+        if word.isascii():
+            word = word.replace(" ", self.letters[0x20])
+        else:
+            word = word.encode().decode("latin-1").translate(self.letters)
+        return array("I", [t.id for t in self.model.tokenize(word)]).tobytes()
+
     def _plain(self, word: str) -> bytes | None:
-        """Ids of a word of Latin letters with at most a full stop or comma at its end."""
+        """Ids of a word of Latin letters, with or without punctuation at its end; None for other words."""
         first = word[:1] if word[:1] in (START, "\n") else ""
-        last = word[-1:] if word[-1:] in (".", ",") else ""
-        letters = word[len(first) : len(word) - len(last)]
-        if not letters.isalpha() or max(letters) > "\xff":
+        rest = word[1:] if first else word
+        letters = rest.rstrip(MARKS)
+        if not letters.isalpha() or not letters.isascii() and max(letters) > "\xff":
             return None
-        if self.lower:
-            letters = letters.lower()
-        if not letters.isascii():
-            letters = letters.encode().decode("latin-1").translate(self.letters)
-        if last and (known := self.known.get(word[:-1])):
-            return known + self.marks[last]
-        ids = [t.id for t in self.model.tokenize(self.lead[first or " "] + letters)]
-        return self.marks["\n" if first == "\n" else ""] + array("I", ids).tobytes() + self.marks[last]
+        ids = self.merged[self.lead[first or " "] + (letters.lower() if self.lower else letters)]
+        if len(letters) < len(rest):
+            ids += self.marks[rest[len(letters) :]]
+        return self.marks["\n"] + ids if first == "\n" else ids
 
     def _ids(self, word: str) -> bytes | None:
         """Ids of a word with what stands before it; None, and an entry in ``blank``, if no visible character follows."""
@@ -95,19 +103,41 @@ class TextEncoder:
         return ids
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers; none for a null."""
-        out = []
-        for text in texts:
-            words = (START + (text or "")).replace("\n", " \n").split(" ")
-            try:
-                out.append(b"".join(map(self.known.__getitem__, words)))
-            except TypeError:  # a blank after a blank
-                if LONG_GAP.search(text):
-                    out += self._raw([text])
-                else:
-                    out.append(b"".join(self.blank[w] if w in self.blank else self.known[w] for w in words))
-            if len(self.known) > self.max_words:
-                self.known.turn()
+        """Ids of each text as little-endian unsigned 32-bit integers; none for a null.
+
+        Words are told apart by Arrow, so that each is looked up once for all texts given.
+        """
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        if not texts:
+            return []
+        column = pc.fill_null(pa.array(texts, pa.large_string()), "")
+        split = pc.split_pattern(pc.replace_substring(column, "\n", " \n"), " ")
+        starts = split.offsets.to_numpy()
+        words = split.values.dictionary_encode()
+        codes, kinds = words.indices.to_numpy().copy(), words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        firsts = [START + kinds[i] for i in codes[starts[:-1]].tolist()]
+        codes[starts[:-1]] = np.arange(len(kinds), len(kinds) + len(texts))
+        found = [self.known[w] for w in kinds + firsts]
+        gaps = np.fromiter((ids is None for ids in found), bool, len(found))
+        for i in np.flatnonzero(gaps):
+            found[i] = self.blank[kinds[i]]
+
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        ids = np.frombuffer(b"".join(found), "<u4")
+        n = sizes[codes]
+        ends = np.concatenate([[0], np.cumsum(n)])
+        ids = ids[np.repeat((np.cumsum(sizes) - sizes)[codes] - ends[:-1], n) + np.arange(ends[-1])]
+        bounds = ends[starts].tolist()
+        out = [ids[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
+        for i in np.flatnonzero(np.add.reduceat(gaps[codes], starts[:-1], dtype=np.int64)).tolist():
+            if LONG_GAP.search(texts[i]):
+                out[i] = self._raw([texts[i]])[0]
+        for cache in (self.known, self.merged, self.marks):
+            if len(cache) > self.max_words:
+                cache.turn()
         return out
 
 
