@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from codecs import charmap_decode
 from functools import lru_cache
 
 START = "\ud800"  # marks a text's first word; no UTF-8 text holds it
@@ -12,11 +13,11 @@ MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # the apostrophe can start a token
 LONG_GAP = re.compile(r"\s{3}|\s\s\Z")
 
 
-def byte_letters() -> dict[int, str]:
-    """The character by which byte-level vocabularies write each byte: its own if visible, else one from 256 on."""
+def byte_letters() -> str:
+    """The characters by which byte-level vocabularies write the 256 bytes: a byte's own if visible, else one from 256 on."""
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [b for b in range(256) if b not in visible]
-    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+    return "".join(chr(b if b in visible else 256 + hidden.index(b)) for b in range(256))
 
 
 class Known(dict):
@@ -49,7 +50,7 @@ class TextEncoder:
     tokenizer ignores case and white space, capitals and line breaks.
     """
 
-    def __init__(self, path: str, max_words: int = 300_000):
+    def __init__(self, path: str, max_words: int = 200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -73,10 +74,7 @@ class TextEncoder:
 
     def _merge(self, word: str) -> bytes:
         """Ids of Latin letters, which a blank may precede."""
-        if word.isascii():
-            word = word.replace(" ", self.letters[0x20])
-        else:
-            word = word.encode().decode("latin-1").translate(self.letters)
+        word, _ = charmap_decode(word.encode(), "strict", self.letters)
         return array("I", [t.id for t in self.model.tokenize(word)]).tobytes()
 
     def _plain(self, word: str) -> bytes | None:
