@@ -133,8 +133,8 @@ class TextEncoder:
         for i in np.flatnonzero(np.add.reduceat(gaps[codes], starts[:-1], dtype=np.int64)).tolist():
             if LONG_GAP.search(texts[i]):
                 out[i] = self._raw([texts[i]])[0]
-        for cache in (self.known, self.merged, self.marks):
-            if len(cache) > self.max_words:
+        for cache, size in ((self.merged, self.max_words), (self.marks, self.max_words), (self.known, self.max_words // 2)):
+            if len(cache) > size:
                 cache.turn()
         return out
 
