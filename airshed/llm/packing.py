@@ -37,9 +37,8 @@ def cut_documents(
 
         encode = encoder(tokenizer).encode
         for frame in frames:
-            rows = []
             for at in range(0, len(frame), 1_000):
-                part = frame.iloc[at : at + 1_000]
+                rows, part = [], frame.iloc[at : at + 1_000]
                 for doc, ids in zip(part["doc"], encode([t if isinstance(t, str) else None for t in part["text"]])):
                     ids += end
                     n = len(ids) // 4
@@ -48,7 +47,7 @@ def cut_documents(
                         at_id = max(0, to - capacity) if piece else 0
                         data = ids[4 * at_id : 4 * to]
                         rows.append((doc, piece, at_id, to - at_id, data, zlib.crc32(data)))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids", "ids_crc32"])
+                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids", "ids_crc32"])
 
     return texts(docs, id_col, text_col).mapInPandas(cut, PIECES)
 

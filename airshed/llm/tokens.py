@@ -50,7 +50,7 @@ class TextEncoder:
     tokenizer ignores case and white space, capitals and line breaks.
     """
 
-    def __init__(self, path: str, max_words: int = 200_000):
+    def __init__(self, path: str, max_words: int = 450_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -133,7 +133,7 @@ class TextEncoder:
         for i in np.flatnonzero(np.add.reduceat(gaps[codes], starts[:-1], dtype=np.int64)).tolist():
             if LONG_GAP.search(texts[i]):
                 out[i] = self._raw([texts[i]])[0]
-        for cache, size in ((self.merged, self.max_words), (self.marks, self.max_words), (self.known, self.max_words // 2)):
+        for cache, size in ((self.merged, self.max_words), (self.marks, self.max_words), (self.known, self.max_words // 3)):
             if len(cache) > size:
                 cache.turn()
         return out
