@@ -73,9 +73,9 @@ def card_number(text: str, key: bytes) -> str:
 
 
 def phone_number(text: str, key: bytes) -> str:
-    """The last ten digits; area codes and exchanges go on from 2 to 9."""
+    """The last ten digits; area codes and exchanges from 2 to 9 stay in that range, and those from 0 or 1 in theirs."""
     digits = "".join(c for c in text if c in DIGITS)
-    kinds = [DIGITS[2:] if i in (0, 3) else DIGITS for i in range(10)]
+    kinds = [(DIGITS[:2] if c in "01" else DIGITS[2:]) if i in (0, 3) else DIGITS for i, c in enumerate(digits[-10:])]
     return _redigit(text, digits[:-10] + permuted_text(digits[-10:], key, kinds))
 
 
@@ -131,7 +131,7 @@ KINDS: list[tuple[str, str, Callable[[str, bytes], str]]] = [
     ("access_key", r"\bAKIA(?P<v>[A-Z2-7]{16})\b", access_key),
     ("token", r"(?i:\b(?:token|secret|api_?key)\b\s*[=:]\s*[\"']?)(?P<v>[0-9a-f]{16,})\b", hex_text),
     ("password", r"(?i:\bpassword\s*[=:]\s*[\"']?)(?P<v>[^\s\"']+)", letters_and_digits),
-    ("phone", r"\+1[ .-]?\(?[2-9]\d\d\)?[ .-]?[2-9]\d\d[ .-]?\d{4}\b", phone_number),
+    ("phone", r"\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}\b", phone_number),
     ("date", r"(?<![\d.-])(?:(?:19|20)\d\d([-/.])\d\d\1\d\d|\d\d([-/.])\d\d\2(?:19|20)\d\d)(?![\d-])", calendar_date),
     ("ip", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)", ip_address),
     ("card", r"(?<![\d+])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5})(?!\d)", card_number),

@@ -77,6 +77,16 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert {r["doc"]: r["text"] for r in pseudonymize(docs, b"key").collect()} == {1: new, 2: None, 3: ""}
 
 
+def test_phone_numbers_with_any_area_code():
+    replace = Pseudonymizer(b"key")
+    # Phone numbers made up for this test.
+    for text, low in (("+1 (017) 555-7713", (True, False)), ("+1 212-155-0100", (False, True)), ("+1.100.055.0100", (True, True))):
+        new, n = replace(text)
+        digits = [c for c in new if c.isdigit()]
+        assert n == 1 and [c.isdigit() for c in new] == [c.isdigit() for c in text]
+        assert digits[0] == "1" and (digits[1] in "01", digits[4] in "01") == low
+
+
 def test_perspectives_learn_only_the_speaker(spark):
     # A dialogue made up for this test.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello <|im_end|>"), (1, 3, "ann", None), (1, 3, "ann", None)]
