@@ -118,7 +118,12 @@ def letters_and_digits(text: str, key: bytes) -> str:
 
 
 def hex_text(text: str, key: bytes) -> str:
-    return permuted_text(text.lower(), key, [HEX] * len(text))
+    """Hex digits in small or capital letters; where both occur, each character stays within its kind."""
+    if text in (text.lower(), text.upper()):
+        new = permuted_text(text.lower(), key, [HEX] * len(text))
+        return new.upper() if text.isupper() else new
+    kinds = DIGITS, HEX[10:], HEX[10:].upper()
+    return permuted_text(text, key, [next(k for k in kinds if c in k) for c in text])
 
 
 def access_key(text: str, key: bytes) -> str:
@@ -129,7 +134,7 @@ def access_key(text: str, key: bytes) -> str:
 KINDS: list[tuple[str, str, Callable[[str, bytes], str]]] = [
     ("email", r"(?P<v>[A-Za-z0-9][A-Za-z0-9._%+-]*)@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", letters_and_digits),
     ("access_key", r"\bAKIA(?P<v>[A-Z2-7]{16})\b", access_key),
-    ("token", r"(?i:\b(?:token|secret|api_?key)\b\s*[=:]\s*[\"']?)(?P<v>[0-9a-f]{16,})\b", hex_text),
+    ("token", r"(?i:\b(?:token|secret|api_?key)\b\s*[=:]\s*[\"']?)(?P<v>[0-9a-fA-F]{16,})\b", hex_text),
     ("password", r"(?i:\bpassword\s*[=:]\s*[\"']?)(?P<v>[^\s\"']+)", letters_and_digits),
     ("phone", r"\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}\b", phone_number),
     ("date", r"(?<![\d.-])(?:(?:19|20)\d\d([-/.])\d\d\1\d\d|\d\d([-/.])\d\d\2(?:19|20)\d\d)(?![\d-])", calendar_date),

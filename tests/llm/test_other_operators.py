@@ -87,6 +87,16 @@ def test_phone_numbers_with_any_area_code():
         assert digits[0] == "1" and (digits[1] in "01", digits[4] in "01") == low
 
 
+def test_tokens_keep_their_case():
+    replace = Pseudonymizer(b"key")
+    # Tokens made up for this test.
+    small = replace('token = "9233a8ec00ffab12"')[0]
+    assert small != 'token = "9233a8ec00ffab12"' and replace('TOKEN = "9233A8EC00FFAB12"') == (small.upper(), 1)
+    new, n = replace("secret: 9233a8EC00ffAB12")
+    kind = lambda text: [(c.isdigit(), c.isupper()) for c in text]
+    assert n == 1 and kind(new) == kind("secret: 9233a8EC00ffAB12") and set(new[8:].lower()) <= set("0123456789abcdef")
+
+
 def test_perspectives_learn_only_the_speaker(spark):
     # A dialogue made up for this test.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello <|im_end|>"), (1, 3, "ann", None), (1, 3, "ann", None)]
