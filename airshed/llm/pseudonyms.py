@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from functools import lru_cache
 from hashlib import blake2b
 from math import prod
@@ -87,20 +87,23 @@ def ip_address(text: str, key: bytes) -> str:
 
 
 def calendar_date(text: str, key: bytes) -> str:
-    """Real dates from 1900 to 2099, year first or last; other ones stay."""
-    year_first = text[4] in "-/."
-    parts = re.split(r"[-/.]", text)
-    try:
-        day = (date(*map(int, parts if year_first else reversed(parts))) - FIRST_DAY).days
-    except ValueError:
-        return text
-    if not 0 <= day < DAYS:
-        return text
-    day = permuted(day, 271, 271, key)  # 271 squared is just over the number of days
-    while day >= DAYS:
-        day = permuted(day, 271, 271, key)
-    new = FIRST_DAY + timedelta(day)
-    return _redigit(text, f"{new:%Y%m%d}" if year_first else f"{new:%d%m%Y}")
+    """Real dates from 1900 to 2099, year first or last; other ones stay.
+
+    With the year last, the day comes first if that gives a real date, and else
+    the month.  The new date is read in the same order.
+    """
+    for order in ("%Y-%m-%d",) if text[4] in "-/." else ("%d-%m-%Y", "%m-%d-%Y"):
+        try:
+            day = (datetime.strptime(re.sub("[/.]", "-", text), order).date() - FIRST_DAY).days
+        except ValueError:
+            continue
+        if not 0 <= day < DAYS:
+            return text
+        while True:
+            day = permuted(day, 271, 271, key)  # 271 squared is just over the number of days
+            if day < DAYS and ((new := FIRST_DAY + timedelta(day)).day > 12 or order != "%m-%d-%Y"):
+                return _redigit(text, new.strftime(order.replace("-", "")))
+    return text
 
 
 def letters_and_digits(text: str, key: bytes) -> str:

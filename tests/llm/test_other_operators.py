@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import datetime
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -97,6 +98,16 @@ def test_tokens_keep_their_case():
     assert n == 1 and kind(new) == kind("secret: 9233a8EC00ffAB12") and set(new[8:].lower()) <= set("0123456789abcdef")
 
 
+def test_dates_with_the_month_first():
+    replace = Pseudonymizer(b"key")
+    days = [f"{month:02}/{day}/1999" for month in range(1, 13) for day in range(13, 29)]
+    new = [replace(day)[0] for day in days]
+    assert len({*new, *days}) == 2 * len(days)
+    assert all(datetime.strptime(day, "%m/%d/%Y").day > 12 for day in new)
+    assert datetime.strptime(replace("31.12.1999")[0], "%d.%m.%Y") != datetime(1999, 12, 31)
+    assert replace("02/30/1999 and 13/13/1999")[1] == 0
+
+
 def test_perspectives_learn_only_the_speaker(spark):
     # A dialogue made up for this test.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello <|im_end|>"), (1, 3, "ann", None), (1, 3, "ann", None)]
