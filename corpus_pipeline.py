@@ -54,8 +54,8 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Places all documents in sequences of 2,048 tokens."""
-    return pack_documents(docs, tokenizer("byte_bpe_50k.json"), with_ids=False)
+    """Places all documents, as token ids, in sequences of 2,048 tokens."""
+    return pack_documents(docs, tokenizer("byte_bpe_50k.json"))
 
 
 STAGES = [
