@@ -193,26 +193,25 @@ def pack(pieces: DataFrame, capacity: int, rows_per_block: int = 100_000) -> Dat
     before = Window.partitionBy("length").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     bases = sizes.select("length", "_block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_base"))
 
-    def place(frames):
-        for frame in frames:
-            length = frame["length"].to_numpy(np.int64)
-            number = frame.pop("_number").to_numpy(np.int64)
+    def place(batches):
+        import pyarrow as pa
+
+        # Arrow batches hand the ids on without a copy of each as a Python object.
+        for batch in batches:
+            length, number = (batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("length", "_number"))
             key, sequence, n, offset = plan[np.searchsorted(plan[:, 0], length << 44 | number, "right") - 1].T
             nth = number - (key & ((1 << 44) - 1))
-            yield frame.assign(sequence_id=sequence + nth // n, offset=offset + nth % n * length)
+            columns = [*batch.columns[:-1], pa.array(sequence + nth // n), pa.array(offset + nth % n * length)]
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], "sequence_id", "offset"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     return (
         numbered.join(bases, ["length", "_block"])
         .select(*pieces.columns, (F.col("_number") + F.col("_base")).alias("_number"))
-        .mapInPandas(place, f"{schema}, sequence_id long, offset long")
+        .mapInArrow(place, f"{schema}, sequence_id long, offset long")
     )
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, with_ids: bool = True) -> DataFrame:
-    """Cut documents into token pieces and place them in sequences.
-
-    ``with_ids=False`` leaves the ids themselves out and keeps their checksum.
-    """
-    pieces = cut_documents(docs, tokenizer, capacity, end_id)
-    return pack(stored(pieces if with_ids else pieces.drop("ids"), "pieces"), capacity)
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+    """Cut documents into token pieces and place them in sequences."""
+    return pack(stored(cut_documents(docs, tokenizer, capacity, end_id), "pieces"), capacity)

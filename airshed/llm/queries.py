@@ -65,7 +65,8 @@ def passage_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
-    return pack_documents(table(spark, root, "documents"), tokenizer("byte_bpe_50k.json"), with_ids=False)
+    packed = pack_documents(table(spark, root, "documents"), tokenizer("byte_bpe_50k.json"))
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:

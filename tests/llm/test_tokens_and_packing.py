@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 import random
+import zlib
 from array import array
 from collections import Counter, defaultdict
 
 import pytest
 
+from airshed.llm import packing
 from airshed.llm.packing import pack_documents, plan_sequences
+from airshed.llm.queries import packed_sequences
 from airshed.llm.token_files import read_token_files, write_token_files
 from airshed.llm.tokens import TextEncoder
 
@@ -84,6 +87,15 @@ def test_packed_sequences_hold_every_id_once(spark):
     assert pack_documents(docs.limit(0), path(BYTES)).count() == 0
 
 
+def test_checksums_are_those_of_packed_ids(spark, tmp_dir, monkeypatch):
+    docs = spark.createDataFrame(list(enumerate(["one", "two words", None])), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_dir}/documents.parquet")
+    packed, pack = [], packing.pack
+    monkeypatch.setattr(packing, "pack", lambda pieces, capacity: packed.append(pack(pieces, capacity)) or packed[0])
+    found = {r["doc_id"]: r["ids_crc32"] for r in packed_sequences(spark, tmp_dir).collect()}
+    assert found == {r["doc_id"]: zlib.crc32(r["ids"]) for r in packed[0].collect()} and len(found) == 3
+
+
 def test_token_files_round_trip(spark, tmp_dir):
     texts = [(100 - i, t) for i, t in enumerate(ODD * 3)]
     docs = spark.createDataFrame([(i, t, 7) for i, t in texts], "doc_id long, text string, ids int").repartition(5)
