@@ -107,9 +107,10 @@ def score_quality(features: DataFrame, labels: DataFrame, max_rows: int = 20_000
     good ones among the labels, less ``margin``, is the class prior: too high a
     prior makes good text look bad, too low a one costs little.
 
-    The model is fitted on at most ``max_rows`` positives and ``max_rows``
-    documents of any kind, those that come first by a hash of the id.  Without
-    positives every score is 0.5.
+    Features are standardised by their mean and spread over all rows that may be
+    learned from.  The model is fitted on at most ``max_rows`` positives and
+    ``max_rows`` documents of any kind, those that come first by a hash of the
+    id.  Without positives every score is 0.5.
     """
     import numpy as np
 
@@ -121,7 +122,9 @@ def score_quality(features: DataFrame, labels: DataFrame, max_rows: int = 20_000
     sample = lambda df: df.orderBy(F.xxhash64("doc"), "doc").limit(max_rows).select("features").toPandas()["features"]
     positive = np.stack(sample(known.join(labelled.where("good = 1").select("doc").distinct(), "doc", "left_semi")))
     unlabelled = np.stack(sample(known))
-    centre, scale = unlabelled.mean(0), unlabelled.std(0) + 1e-6
+    moments = known.agg(*[f(F.col("features")[i]) for f in (F.avg, F.stddev_pop) for i in range(len(FEATURES))]).first()
+    centre, spread = np.array(moments, np.float64).reshape(2, -1)
+    scale = spread + 1e-6
     weights = fit_positive_unlabelled(
         expand(positive, centre, scale), expand(unlabelled, centre, scale), max(float(prior) - margin, margin)
     )

@@ -8,6 +8,7 @@ from datetime import datetime
 import numpy as np
 from pyspark.sql import functions as F
 
+from airshed.llm import quality
 from airshed.llm.decontaminate import BenchmarkAutomaton, decontaminate, match_benchmark, normal_words
 from airshed.llm.perspectives import rotate_perspectives
 from airshed.llm.pseudonyms import Pseudonymizer, check_digit, permuted, pseudonymize
@@ -134,3 +135,14 @@ def test_quality_on_held_out_rows(spark):
     assert np.mean([(scores[i] >= 0.3) == (i % 4 != 0) for i in held_out]) > 0.95
     assert len(scores) == 802 and all(0 <= s <= 1 for s in scores.values())
     assert score_quality(features, labels.limit(0)).where("score != 0.5").count() == 0
+
+
+def test_quality_standardises_by_all_rows(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, "word " * (i + 1)) for i in range(60)], "doc_id long, text string")
+    features = document_features(docs).withColumn("learn", F.col("doc") < 50)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc long, good int")
+    used, expand = [], quality.expand
+    monkeypatch.setattr(quality, "expand", lambda x, centre, scale: used.append((centre, scale)) or expand(x, centre, scale))
+    score_quality(features, labels, max_rows=5)
+    known = np.array([r["features"] for r in features.where("learn").collect()])
+    assert np.allclose(used[0][0], known.mean(0)) and np.allclose(used[0][1], known.std(0) + 1e-6)
