@@ -28,8 +28,20 @@ def _with_text(docs: DataFrame, text) -> DataFrame:
     return docs.withColumns({c: x for c, x in changed.items() if c in docs.columns})
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """Gives rows without an id, and all but the first of those that share one, new ids above the largest."""
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return docs
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    above = (rows.agg(F.max("doc_id")).first()[0] or 0) + 1
+    first = rows.where("doc_id is not null").groupBy("doc_id").agg(F.min("_row").alias("_first")).select("_first")
+    own = F.when(F.col("_first").isNull(), F.col("_row") + above).otherwise(F.col("doc_id"))
+    return rows.join(first, rows["_row"] == first["_first"], "left").withColumn("doc_id", own).select(docs.columns)
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents that the quality classifier rejects."""
+    """Drops documents that the quality classifier rejects.  Every row left has an id of its own."""
+    docs = with_own_ids(docs)
     features = stored(document_features(docs), "features")
     labels = table(spark, root, "labels").select(F.col("doc_id").alias("doc"), F.col("quality").alias("good"))
     scores = score_quality(features.withColumn("learn", fold(F.col("doc")) != 0), labels)
