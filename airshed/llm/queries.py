@@ -20,10 +20,12 @@ from airshed.llm.perspectives import rotate_perspectives
 from airshed.llm.pseudonyms import pseudonymize
 from airshed.llm.quality import document_features, score_quality
 from airshed.llm.search import search
+from airshed.llm.setsketch import similar_documents
 from airshed.llm.simhash import near_duplicates
 from airshed.llm.suffix_dedup import without_repeated_passages
 from airshed.llm.tables import stored, table
 from airshed.llm.token_files import read_token_files, write_token_files
+from airshed.llm.whitening import whiten
 from airshed.session import scratch_dir
 
 
@@ -31,6 +33,13 @@ def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def fixed_point(spark: SparkSession, root: str, steps: int) -> DataFrame:
+    """``embeddings`` with ``vector``, whole steps of 1/``steps``; null where a component is null or not finite."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    whole = F.transform("embedding", lambda x: F.floor(steps * x.cast("double")))
+    return table(spark, root, "embeddings").withColumn("vector", F.when(finite, whole))
+
+
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 5 best matches of every 50th vector by inner product of components in steps of 1/256."""
     vectors = table(spark, root, "embeddings")
@@ -139,3 +148,18 @@ def repeated_line_report(spark: SparkSession, root: str) -> DataFrame:
         dropped_lines(F.col("dropped")).alias("n_dropped"),
         F.sha2(kept_text(F.col("text"), F.col("dropped")), 256).alias("kept_sha256"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the 16 leading components, with unit variance, in steps of 1/64."""
+    vectors = fixed_point(spark, root, 64)
+    # The shift keeps steps positive; centring takes it out again.
+    shifted = vectors.withColumn("vector", F.transform("vector", lambda x: x + 1_000_000))
+    return whiten(shifted, components=16).withColumnRenamed("id", "vec_id")
+
+
+def shingle_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that have at least 80 % of their distinct 4-word shingles in common."""
+    found = similar_documents(table(spark, root, "documents"), shingle=4, percent=80)
+    kept = (F.col("doc") == F.col("component")).alias("kept")
+    return found.select(F.col("doc").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), kept)
