@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.components import components
@@ -169,8 +169,8 @@ def _full_sets(length: int):
     return run
 
 
-def _estimates(similarity: float):
-    """Estimates for rows that hold the registers and sizes of both sets of a pair."""
+def _likely(similarity: float):
+    """Pairs that may be similar, of rows that hold the registers and sizes of both sets."""
 
     def run(frames):
         import numpy as np
@@ -178,123 +178,171 @@ def _estimates(similarity: float):
         matrix = lambda column: np.frombuffer(b"".join(column), "<u2").reshape(-1, REGISTERS)
         for frame in frames:
             if len(frame):
-                sizes = frame["n_a"].to_numpy(np.float64), frame["n_b"].to_numpy(np.float64)
-                able, found = may_be_similar(matrix(frame["registers_a"]), matrix(frame["registers_b"]), *sizes, similarity)
-                yield frame[["a", "b"]].iloc[able].assign(estimate=found)
+                sizes = frame["n_a"].to_numpy(), frame["n_b"].to_numpy()
+                able, _ = may_be_similar(matrix(frame["registers_a"]), matrix(frame["registers_b"]), *sizes, similarity)
+                yield frame[["a", "b"]].iloc[able]
 
     return run
 
 
-def _group_estimates(similarity: float):
-    """Estimates between the rows of each group that are not yet linked.
+def _whole_groups(frames):
+    """Frames cut so that each holds whole groups of the rows, which come sorted by ``group``."""
+    import pandas as pd
 
-    Streams rows sorted by group and compares each with the next, the second
-    next and so on of its group.
+    held = []
+    for frame in frames:
+        if len(frame):
+            last = frame["group"].searchsorted(frame["group"].iloc[-1])
+            if held and (last or held[0]["group"].iloc[0] != frame["group"].iloc[0]):
+                yield pd.concat([*held, frame[:last]], ignore_index=True)
+                held = []
+            elif last:
+                yield frame[:last]
+            held.append(frame[last:])
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
+def _weak_links(similarity: float):
+    """Few links that join all rows of a group which may be similar but lie in different components.
+
+    Compares each row with the next, the second next and so on of its group.
     """
 
-    def compared(rows):
+    def run(frames):
         import numpy as np
         import pandas as pd
 
-        group, root, node = (rows[c].to_numpy() for c in ("group", "root", "node"))
-        sketch = np.frombuffer(b"".join(rows["registers"]), "<u2").reshape(-1, REGISTERS)
-        n = rows["n"].to_numpy(np.float64)
-        at, step = np.arange(len(rows)), 0
-        while len(at):
-            step += 1
-            at = at[at + step < len(rows)]
-            at = at[group[at] == group[at + step]]
-            apart = at[root[at] != root[at + step]]
-            for i in range(0, len(apart), 10_000):
-                some = apart[i : i + 10_000]
-                to = some + step
-                able, found = may_be_similar(sketch[some], sketch[to], n[some], n[to], similarity)
-                a, b = node[some[able]], node[to[able]]
-                yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "estimate": found})
+        for rows in _whole_groups(frames):
+            group, node, n = (rows[c].to_numpy() for c in ("group", "node", "n"))
+            _, root = np.unique(np.stack([group, rows["root"]]), axis=1, return_inverse=True)
+            sketch, at, step = np.frombuffer(b"".join(rows["registers"]), "<u2").reshape(-1, REGISTERS), np.arange(len(rows)), 0
+            while len(at):
+                step += 1
+                at = at[at + step < len(rows)]
+                at = at[group[at] == group[at + step]]
+                apart = at[root[at] != root[at + step]]
+                for i in range(0, len(apart), 10_000):
+                    one = apart[i : i + 10_000]
+                    able, _ = may_be_similar(sketch[one], sketch[one + step], n[one], n[one + step], similarity)
+                    one = one[able]
+                    links = [(a, b) for a, b in zip(one, one + step) if _merge(root, a, b)]
+                    if links:
+                        yield pd.DataFrame(node[np.array(links)], columns=["a", "b"])
+
+    return run
+
+
+def _merge(root, a: int, b: int) -> bool:
+    """Join the components of two rows; whether they were apart."""
+    old, new = root[b], root[a]
+    if old != new:
+        root[root == old] = new
+    return old != new
+
+
+def _confirmed_links(percent: int):
+    """Links between rows of a group that lie in different components, confirmed on the full sets.
+
+    A group holds one block of a family of documents, or two whose rows are
+    compared with each other.  A row's likeliest partner is tried first, and none
+    of a component that it is linked with by then.
+    """
 
     def run(frames):
+        import numpy as np
         import pandas as pd
 
-        rest = None
-        for frame in frames:
-            rest = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
-            if len(rest):
-                whole = rest["group"].searchsorted(rest["group"].iloc[-1])
-                yield from compared(rest[:whole])
-                rest = rest[whole:]
-        if rest is not None and len(rest):
-            yield from compared(rest)
+        for rows in _whole_groups(frames):
+            for _, part in rows.groupby("group", sort=False):
+                root, block, node, n, sets = (part[c].to_numpy() for c in ("root", "block", "node", "n", "set"))
+                root, across = root.copy(), block.min() != block.max()
+                sketch, links = np.frombuffer(b"".join(part["registers"]), "<u2").reshape(-1, REGISTERS), []
+                for i in range(len(part) - 1):
+                    others = np.flatnonzero((root != root[i]) & ((block != block[i]) == across))
+                    others = others[others > i]
+                    if len(others):
+                        own = np.full(len(others), i)
+                        able, likely = may_be_similar(sketch[own], sketch[others], n[own], n[others], percent / 100)
+                        for j in others[able[np.argsort(-likely, kind="stable")]]:
+                            if root[i] != root[j] and alike(sets[i], sets[j], percent):
+                                _merge(root, i, j)
+                                links.append((node[i], node[j]))
+                if links:
+                    yield pd.DataFrame(links, columns=["a", "b"])
 
     return run
 
 
-def _similar(percent: int):
-    def run(frames):
-        import numpy as np
+def alike(a: bytes, b: bytes, percent: int) -> bool:
+    """Whether two sorted sets of 64-bit hashes have ``percent`` of their union in common."""
+    import numpy as np
+
+    a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+    common = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
+    return 100 * common >= percent * (len(a) + len(b) - common)
 
-        def alike(a, b):
-            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-            at = np.minimum(np.searchsorted(b, a), len(b) - 1)
-            common = int((b[at] == a).sum())
-            return 100 * common >= percent * (len(a) + len(b) - common)
 
+def _similar(percent: int):
+    def run(frames):
         for frame in frames:
-            yield frame.loc[[alike(a, b) for a, b in zip(frame["set_a"], frame["set_b"])], ["a", "b"]]
+            yield frame.loc[[alike(a, b, percent) for a, b in zip(frame["set_a"], frame["set_b"])], ["a", "b"]]
 
     return run
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` whose full sets are similar enough."""
-    side = lambda name: sets.select(F.col("node").alias(name), F.col("set").alias(f"set_{name}"))
-    return pairs.select("a", "b").join(side("b"), "b").join(side("a"), "a").mapInPandas(_similar(percent), "a long, b long")
+def _with_roots(rows: DataFrame, roots: DataFrame, name: str) -> DataFrame:
+    own = roots.select("node", F.col("root").alias(name))
+    return rows.join(own, "node", "left").withColumn(name, F.coalesce(name, "node"))
+
+
+def _in_groups(rows: DataFrame, key: str, blocks: Column) -> DataFrame:
+    """Add ``block`` and ``group``: each key's rows are cut into ``blocks``, and every two blocks meet in a group."""
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    cut = rows.withColumn("blocks", blocks.cast("int")).withColumn("block", block)
+    met = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return met.withColumn("group", F.xxhash64(key, F.least("block", "other"), F.greatest("block", "other")))
 
 
-def _with_roots(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFrame:
-    own = roots.select(F.col("node").alias(node), F.col("root").alias(name))
-    return rows.join(own, node, "left").withColumn(name, F.coalesce(name, node))
+def _by_group(rows: DataFrame) -> DataFrame:
+    return rows.repartition("group").sortWithinPartitions("group")
 
 
 def links(sets: DataFrame, full: DataFrame, shared: DataFrame, percent: int, group_rows: int) -> DataFrame:
     """Links ``a``, ``b`` that join similar sets directly or through others.
 
     First every member of a band is compared with the band's least.  Where that
-    leaves a band in several components, all pairs between them are estimated; each
-    set is confirmed with the likeliest one of every other component first, and the
-    rest only if these are still apart.
+    leaves a band in several components, those that may still be similar form
+    families, and all pairs between the components of a family are decided.
     """
-    similarity = percent / 100
-    estimates = "a long, b long, estimate double"
-    side = lambda name: sets.select(*[F.col(c).alias(f"{c}_{name}" if c != "node" else name) for c in ("node", "n", "registers")])
+    pair, similarity = "a long, b long", percent / 100
     stars = shared.where("node != least").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct()
-    likely = stars.join(side("b"), "b").join(side("a"), "a").mapInPandas(_estimates(similarity), estimates)
-    found = stored(confirmed(likely, full, percent), "links")
+    side = lambda df, name: df.select(*[F.col(c).alias(name if c == "node" else f"{c}_{name}") for c in df.columns])
+    both = lambda pairs, df: pairs.join(side(df, "b"), "b").join(side(df, "a"), "a")
+    sketches = sets.select("node", "n", "registers")
+    likely = both(stars, sketches).mapInPandas(_likely(similarity), pair)
+    found = stored(both(likely, full).mapInPandas(_similar(percent), pair), "links")
     roots = components(found)
 
-    rooted = _with_roots(shared.where("size > 2"), roots, "node", "root")
-    parted = rooted.groupBy("band").agg(
-        F.min("root").alias("first"), F.max("root").alias("last"), F.count("*").alias("size"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("members")
-    )
+    rooted = _with_roots(shared.where("size > 2").drop("size"), roots, "root")
+    members = F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("members")
+    parted = rooted.groupBy("band").agg(F.min("root").alias("first"), F.max("root").alias("last"), F.count("*").alias("size"), members)
     # Bands with the same members are compared once.
     parted = parted.where("first != last").groupBy("members", "size").agg(F.min("band").alias("band"))
-    blocks = F.ceil(F.col("size") / group_rows).cast("int")
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    rows = rooted.drop("size").join(parted.select("band", blocks.alias("blocks")), "band").select("band", "node", "root", block.alias("block"), other)
-    group = F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")).alias("group")
-    rows = rows.select(group, "node", "root").join(sets.select("node", "n", "registers"), "node")
-    likely = rows.repartition("group").sortWithinPartitions("group").mapInPandas(_group_estimates(similarity), estimates)
-    likely = stored(likely.distinct(), "candidates")
-    if likely.isEmpty():
+    rows = _in_groups(rooted.join(parted.select("band", "size"), "band"), "band", F.ceil(F.col("size") / group_rows))
+    weak = _by_group(rows.select("group", "node", "root").join(sketches, "node")).mapInPandas(_weak_links(similarity), pair)
+    weak = stored(weak.distinct(), "candidates")
+    if weak.isEmpty():
         return found
 
-    apart = _with_roots(_with_roots(likely, roots, "a", "root_a"), roots, "b", "root_b")
-    best = apart.groupBy("b", "root_a").agg(F.max_by("a", F.struct("estimate", "a")).alias("a"))
-    found = stored(found.union(confirmed(best, full, percent)), "links")
-    roots = components(found)
-    apart = _with_roots(_with_roots(likely, roots, "a", "root_a"), roots, "b", "root_b").where("root_a != root_b")
-    rest = apart.join(best, ["a", "b"], "left_anti")
-    return found.union(confirmed(rest, full, percent))
+    families = components(found.union(weak))
+    rows = _with_roots(_with_roots(sketches, families, "family"), roots, "root")
+    # A block holds 2,000 short documents or fewer long ones.
+    size = F.ceil(F.sum(F.col("n") + 1_000) / (1_000 * group_rows)).alias("size")
+    parted = rows.groupBy("family").agg(F.min("root").alias("first"), F.max("root").alias("last"), size).where("first != last")
+    rows = _in_groups(rows.join(parted.select("family", "size"), "family"), "family", F.col("size"))
+    rows = rows.select("group", "block", "node", "root", "n", "registers").join(full, "node")
+    return found.union(_by_group(rows).mapInPandas(_confirmed_links(percent), pair))
 
 
 def similar_documents(
@@ -325,7 +373,7 @@ def similar_documents(
     full = stored(full.mapInPandas(_full_sets(shingle), "node long, set binary"), "shingles")
 
     roots = components(links(sets, full, shared, percent, group_rows))
-    rooted = _with_roots(sets.select("digest", "node"), roots, "node", "root")
+    rooted = _with_roots(sets.select("digest", "node"), roots, "root")
     least = rooted.groupBy("root").agg(F.min("node").alias("component"))
     named = rooted.join(least, "root").select("digest", "component")
     found = sketches.drop("registers").join(named, "digest", "left")
