@@ -93,10 +93,22 @@ def load_pipeline(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def resolve_latest(spark: SparkSession, registry_path: str, name: str) -> tuple[int, str] | None:
-    """(version, artifact path) of the highest version of ``name``, or None."""
-    r = read_registry(spark, registry_path)
-    if r is None:
-        return None
-    row = r.where(F.col("model_name") == name).orderBy(F.col("version").desc()).select("version", "artifact_path").first()
-    return (row[0], row[1]) if row else None
+class ModelNotFound(LookupError):
+    """No registered version answers a request."""
+
+
+def resolve_version(registries: list[DataFrame | None], name: str, version: int = 0) -> tuple[int, str]:
+    """(version, artifact path) of a registered model; version 0 is the latest.
+
+    A version that was registered again counts as it was registered last.
+    """
+    found = []
+    for r in registries:
+        if r is not None:
+            rows = r.where((F.col("model_name") == name) & ((F.col("version") == version) | F.lit(version == 0)))
+            best = rows.agg(F.max(F.struct("version", "created_at", "artifact_path"))).first()[0]
+            found += [best] if best else []
+    if not found:
+        raise ModelNotFound(f"no {'version' if version == 0 else f'version {version}'} of model {name!r} is registered")
+    best = max(found)
+    return best["version"], best["artifact_path"]
