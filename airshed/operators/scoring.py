@@ -30,7 +30,11 @@ def score(
     """
     base = df if keep is None else df.select(*keep)
     cols = list(base.columns)
-    subs = with_subindices(base)
+    return from_subindices(with_subindices(base), cols, subindices, only_scored)
+
+
+def from_subindices(subs: DataFrame, cols: list[str], subindices: bool = False, only_scored: bool = False) -> DataFrame:
+    """``cols`` with ``aqi``, ``dominant_pollutant`` and ``category`` from the six ``sub_`` columns; see :func:`score`."""
     top = subs.select("*", A.overall().alias("_top"))
     if only_scored:
         top = top.where(F.col("_top").isNotNull())

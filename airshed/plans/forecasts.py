@@ -11,6 +11,7 @@ from airshed.functions import aqi as A
 from airshed.functions.cleaning import null_if_nan
 from airshed.functions.formatting import one_decimal_text
 from airshed.functions.time import add_hours, hour_from_index, hour_index
+from airshed.operators.lag_models import column_series, forecast_series
 from airshed.operators.lags import forecast_seeds, lag_rows_serve
 from airshed.operators.metrics import regression_metrics
 from airshed.operators.scoring import aqi_tenths, mean_from_tenths, score
@@ -251,3 +252,16 @@ def aqi_forecast_linear(spark: SparkSession, root: str, horizon: int = 72) -> Da
         add_hours("t0", F.col("_i") + 1).alias("datetime"),
         "pred_aqi",
     )
+
+
+def pollutant_forecast(spark: SparkSession, root: str, horizon: int = 72) -> DataFrame:
+    """72-hour forecast of each pollutant's concentration at every station, from its own last 24 values.
+
+    Shows which pollutant will drive the coming air quality.  Predictions are fed
+    back unrounded and unclipped.
+    """
+    series = column_series(read_table(spark, root, "readings"), A_INPUTS)
+    found = forecast_series(series, horizon)
+    return found.select(
+        "station_id", F.col("name").alias("pollutant"), "step", add_hours("last", F.col("step")).alias("datetime"), "predicted"
+    )

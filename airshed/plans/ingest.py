@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.time import epoch_micros
-from airshed.operators import merge
+from airshed.operators import merge, repair
+from airshed.plans.cleaning import coerce_schema
 from airshed.schemas import AIR, OBSERVATION_COLUMNS, WEATHER
 from airshed.session import scratch_dir
 from airshed.sources import payloads
@@ -174,3 +175,29 @@ def through_csv(rows: DataFrame, purpose: str) -> DataFrame:
 def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """The history written as sorted headered CSV and read back with the declared schema."""
     return through_csv(read_table(spark, root, "readings"), "csv-round-trip")
+
+
+def history_gap_repair(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The stored history with the hours it lacks taken from its CSV copy, backfill chunks, then polls.
+
+    ``source`` names each row's origin; stored rows stay as they are.  Of chunks that
+    give the same station and time the one fetched last counts, and of polls the
+    last.  Chunks and polls that cannot be decoded are set aside with a reason.
+    The repaired table is written to ``out``, partitioned by date; by default a fresh
+    folder under the checkpoint location.
+    """
+    chunks, polls = decoded_chunks(spark, root), decoded_polls(spark, root)
+    set_aside(payloads.quarantine(chunks, "chunk_id", ["station_id"]), "repair-chunks")
+    set_aside(payloads.quarantine(polls, "poll_id", ["station_id"]), "repair-polls")
+    backfill = payloads.joined_rows(chunks, "chunk_id", ["station_id", "fetched_at"])
+    polled = payloads.joined_rows(polls.where(F.col("http_status") == 200), "poll_id", POLL_CARRY)
+    others = {
+        "csv": coerce_schema(spark, root).where(F.col("datetime").isNotNull()),
+        "backfill": repair.from_latest(backfill, [F.desc("fetched_at"), F.desc("chunk_id")]),
+        "poll": repair.from_latest(polled.where(F.col("datetime") <= F.col("polled_at")), [F.desc("polled_at"), F.desc("poll_id")]),
+    }
+    repaired = repair.fill_missing_hours(read_table(spark, root, "readings"), others)
+    path = out or f"{scratch_dir(spark, 'repaired')}/table"
+    dated = repaired.withColumn("date", F.to_date("datetime"))
+    dated.hint("rebalance", "date").write.partitionBy("date").parquet(path)
+    return spark.read.parquet(path).select(*repaired.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions import aqi as A
 from airshed.functions.time import hour_from_index, hour_index, month_start
-from airshed.operators.scoring import aqi_tenths, mean_from_tenths, score
+from airshed.operators.scoring import aqi_tenths, from_subindices, mean_from_tenths, score
 from airshed.sources.tables import read_table
 
 POLLUTANT_INPUTS = ["pm2_5", "pm10", "carbon_monoxide", "nitrogen_dioxide", "sulphur_dioxide", "ozone"]
@@ -244,3 +244,56 @@ def approx_distinct_hours(spark: SparkSession, root: str, rsd: float = 0.01) ->
     return r.groupBy("station_id").agg(
         F.approx_count_distinct(hour_index("datetime"), rsd).cast("long").alias("approx_hours")
     )
+
+
+# Decimals that concentrations are cut to before they are looked up in the index tables.
+BAND_DECIMALS = {"pm25": 1, "pm10": 0, "o3": 0, "no2": 0, "so2": 0, "co": 1}
+# Hours a daily mean needs, and length and least hours of the moving means.
+DAY_HOURS, MOVING_HOURS, MOVING_LEAST = 18, 8, 6
+
+
+def cut_to_bands(conc, pollutant: str) -> F.Column:
+    """A concentration rounded to 6 decimals, then cut off (never rounded up) to the precision of its bands."""
+    exact = F.round(conc, 6).cast("decimal(20,6)")
+    scale = 10 ** BAND_DECIMALS[pollutant]
+    return F.floor(exact * scale).cast("double") / F.lit(float(scale))
+
+
+def daily_concentrations(readings: DataFrame) -> DataFrame:
+    """Per station and date, each pollutant's concentration over the averaging time of its index table.
+
+    PM2.5 and PM10 take the mean of the day's hourly means, ozone and carbon monoxide
+    the largest mean over 8 hours in a row within the day, the other gases the largest
+    hour.  Too few hours give null, as do nulls, NaN and negative values alone.
+    """
+    valid = {c: F.when((F.col(c) >= 0) & ~F.isnan(c), F.col(c)) for c in POLLUTANT_INPUTS}
+    conc = A.converted(valid)
+    hourly = readings.groupBy("station_id", F.to_date("datetime").alias("date"), F.hour("datetime").alias("hour")).agg(
+        *[F.avg(conc[p]).alias(p) for p in BAND_DECIMALS]
+    )
+    # At most 24 rows a station and date.
+    moving = [F.collect_list(F.when(F.col(p).isNotNull(), F.struct("hour", F.col(p).alias("x")))).alias(f"_{p}") for p in ("o3", "co")]
+    daily = [F.when(F.count(p) >= DAY_HOURS, F.avg(p)).alias(p) for p in ("pm25", "pm10")]
+    days = hourly.groupBy("station_id", "date").agg(*daily, F.max("no2").alias("no2"), F.max("so2").alias("so2"), *moving)
+
+    def moving_mean(hours: str) -> F.Column:
+        def mean(start):
+            inside = F.filter(hours, lambda h: h["hour"].between(start, start + MOVING_HOURS - 1))
+            total = F.aggregate(inside, F.lit(0.0), lambda s, h: s + h["x"])
+            return F.when(F.size(inside) >= MOVING_LEAST, total / F.size(inside))
+
+        return F.array_max(F.transform(F.sequence(F.lit(0), F.lit(24 - MOVING_HOURS)), mean))
+
+    return days.select("station_id", "date", "pm25", "pm10", "no2", "so2", moving_mean("_o3").alias("o3"), moving_mean("_co").alias("co"))
+
+
+def daily_standard_aqi(spark: SparkSession, root: str) -> DataFrame:
+    """Daily AQI per station from the averaging times that the index tables are meant for.
+
+    Comparable with officially published values, unlike the index of single hours.
+    Days without any sub-index have no row.
+    """
+    days = daily_concentrations(read_table(spark, root, "readings"))
+    cut = days.select("station_id", "date", *[cut_to_bands(F.col(p), p).alias(p) for p in BAND_DECIMALS])
+    subs = cut.select("station_id", "date", *[A.subindex(p, p).alias(f"sub_{p}") for p in BAND_DECIMALS])
+    return from_subindices(subs, ["station_id", "date"], only_scored=True)
