@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructType, TimestampNTZType, TimestampType
+
+from airshed.schemas import MEASURES, TIME
 
 
 class SchemaMismatch(ValueError):
@@ -26,3 +28,13 @@ def require_schema(df: DataFrame, expected: StructType) -> DataFrame:
     if problems:
         raise SchemaMismatch("batch rejected: " + "; ".join(problems))
     return df
+
+
+def wrong_columns(df: DataFrame) -> list[str]:
+    """Columns that keep a batch out of a feature table, in the batch's order.
+
+    The time must be a timestamp, and every measure that the batch has a double.
+    """
+    times = (TimestampNTZType, TimestampType)
+    wrong = [f.name for f in df.schema if (f.name == TIME and not isinstance(f.dataType, times)) or (f.name in MEASURES and not isinstance(f.dataType, DoubleType))]
+    return wrong if TIME in df.columns else [*wrong, TIME]

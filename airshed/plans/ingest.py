@@ -9,11 +9,18 @@ from airshed.functions.time import epoch_micros
 from airshed.operators import merge, repair
 from airshed.plans.cleaning import coerce_schema
 from airshed.schemas import AIR, OBSERVATION_COLUMNS, WEATHER
-from airshed.session import scratch_dir
+from airshed.session import materialize, scratch_dir
 from airshed.sources import payloads
 from airshed.sources.csv_history import read_history_csv, write_history_csv
-from airshed.sources.feature_store import read_feature_table, upsert_feature_table, write_feature_table
-from airshed.sources.tables import read_table
+from airshed.sources.feature_store import (
+    create_from,
+    is_committed,
+    load_version,
+    read_feature_table,
+    read_version,
+    upsert_feature_table,
+)
+from airshed.sources.tables import read_table, table_path
 
 POLL_CARRY = ["station_id", "polled_at"]
 
@@ -91,14 +98,41 @@ def append_if_absent(spark: SparkSession, root: str) -> DataFrame:
 def feature_table_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The feature table after upserting arrivals: the newest arrival replaces a key.
 
-    Works on a date-partitioned copy under the checkpoint location.
+    The table starts from the stored readings without copying them; only dates with
+    arrivals are written anew, under the checkpoint location.
     """
     path = f"{scratch_dir(spark, 'features')}/table"
-    write_feature_table(read_table(spark, root, "readings"), path)
-    upsert_feature_table(spark, merge.last_arrival_per_key(latest_as_of(spark, root)).persist(), path)
+    create_from(spark, path, table_path(root, "readings"))
+    upsert_feature_table(spark, materialize(merge.last_arrival_per_key(latest_as_of(spark, root))), path)
     return read_feature_table(spark, path)
 
 
+def offer_batches(spark: SparkSession, batches: list[tuple[DataFrame, str, int]], store: str) -> DataFrame:
+    """Offer (batch, table name, version) one after another to a store and report what became of each."""
+    report = []
+    for number, (batch, name, version) in enumerate(batches, 1):
+        wrong = load_version(batch, store, name, version)
+        rows = read_version(spark, store, name, version).count() if is_committed(spark, f"{store}/{name}/{version}") else 0
+        report.append((number, name, version, not wrong, wrong, rows))
+    columns = "batch int, table_name string, version int, accepted boolean, wrong_columns array<string>, stored_rows bigint"
+    return spark.createDataFrame(report, columns)
+
+
+def feature_store_load(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Load the observation history and the comparison table into named, versioned feature tables.
+
+    The CSV history is offered as the text it is, which the store refuses, and then
+    typed.  ``store`` is by default a fresh folder under the checkpoint location.
+    """
+    batches = [
+        (read_table(spark, root, "readings"), "observations", 1),
+        (read_table(spark, root, "history_csv"), "observations", 2),
+        (coerce_schema(spark, root), "observations", 2),
+        (read_table(spark, root, "conditions"), "comparison", 1),
+    ]
+    return offer_batches(spark, batches, store or scratch_dir(spark, "feature-store"))
+
+
 def ingest_lag_by_station(spark: SparkSession, root: str) -> DataFrame:
     """Delivery delay of polls per station, in seconds, and how many were over an hour late.
 

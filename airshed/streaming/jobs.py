@@ -32,11 +32,12 @@ from airshed.session import scratch_dir
 from airshed.sources import payloads
 from airshed.sources.csv_history import append_if_absent, path_exists
 from airshed.sources.feature_store import (
+    create_from,
     is_committed,
+    read_dates,
     read_feature_table,
     upsert_feature_table,
     upsert_table,
-    write_feature_table,
 )
 from airshed.sources.tables import table_path
 
@@ -137,10 +138,10 @@ def run_hourly_means(spark: SparkSession, readings_path: str, out: str, max_file
             "pm2_5_mean",
             "pm2_5_max",
         ).withColumn("date", F.to_date("hour"))
-        upsert_table(spark, rows, result, ["station_id", "hour"], "date")
+        upsert_table(spark, rows, result, ["station_id", "hour"])
 
     _run(state.writeStream.outputMode("update").foreachBatch(write), f"{out}/checkpoint")
-    return spark.read.parquet(result).drop("date")
+    return read_dates(spark, result).drop("date")
 
 
 def streaming_hourly_means(spark: SparkSession, root: str) -> DataFrame:
@@ -159,18 +160,23 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, out: str) -> None:
     CSV history (stored row wins); upsert the feature table with the
     newest arrival per key, unless a newer arrival was applied before;
     record the poll ids.  Every step is idempotent, so replaying a batch
-    changes nothing.
+    changes nothing.  What is stored is split by date, and only the dates of the
+    batch are read, so that a batch costs the same however long the history is.
     """
     seen_path, quarantine_path = f"{out}/seen", f"{out}/quarantine"
     winners_path, features_path, csv_path = f"{out}/winners", f"{out}/features", f"{out}/history_csv"
-    polls = batch.dropDuplicates(["poll_id"])
+    polls = batch.dropDuplicates(["poll_id"]).withColumn("date", F.to_date("polled_at"))
+    days = [r[0] for r in batch.select(F.to_date("polled_at")).distinct().collect()]
     if path_exists(spark, seen_path):
-        polls = polls.join(spark.read.parquet(seen_path), "poll_id", "left_anti")
+        # A poll that is delivered again is the same row, with the same poll time.
+        seen = spark.read.schema("poll_id long, date date").parquet(seen_path).where(F.col("date").isin(days))
+        polls = polls.join(seen.select("poll_id"), "poll_id", "left_anti")
     decoded = payloads.decode(polls, "poll_id", "http_status").persist()
     try:
-        bad = payloads.quarantine(decoded, "poll_id", ["station_id"])
+        bad = payloads.quarantine(decoded, "poll_id", ["station_id", "date"])
         if path_exists(spark, quarantine_path):
-            bad = bad.join(spark.read.parquet(quarantine_path).select("poll_id"), "poll_id", "left_anti")
+            known = spark.read.schema("poll_id long, date date").parquet(quarantine_path).where(F.col("date").isin(days))
+            bad = bad.join(known.select("poll_id"), "poll_id", "left_anti")
         bad.write.mode("append").parquet(quarantine_path)
 
         arrivals = poll_arrivals(decoded).persist()
@@ -181,7 +187,8 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, out: str) -> None:
             arrivals.select(*KEYS, "poll_id", "polled_at"), KEYS + ["poll_id"], "inner"
         ).dropDuplicates(KEYS)
         if is_committed(spark, winners_path):
-            prior = spark.read.parquet(winners_path).select(
+            touched = [r[0] for r in arrivals.select(F.to_date("datetime")).distinct().collect()]
+            prior = read_dates(spark, winners_path, touched).select(
                 *KEYS, F.col("polled_at").alias("_pt"), F.col("poll_id").alias("_pi")
             )
             cand = cand.join(prior, KEYS, "left").where(
@@ -197,11 +204,10 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, out: str) -> None:
                 cand.select(*KEYS, "polled_at", "poll_id").withColumn("date", F.to_date("datetime")),
                 winners_path,
                 KEYS,
-                "date",
             )
         cand.unpersist()
         arrivals.unpersist()
-        polls.select("poll_id").distinct().write.mode("append").parquet(seen_path)
+        polls.select("poll_id", "date").write.mode("append").partitionBy("date").parquet(seen_path)
     finally:
         decoded.unpersist()
 
@@ -211,11 +217,12 @@ def run_hourly_ingest(
 ) -> DataFrame:
     """Stream landed polls into the feature table under ``out``; return the table.
 
-    On first start the feature table is created from the stored readings.
+    On first start the feature table begins with the stored readings, which are
+    referred to, not copied.
     """
     features_path = f"{out}/features"
     if not is_committed(spark, features_path):
-        write_feature_table(spark.read.parquet(readings_path), features_path)
+        create_from(spark, features_path, readings_path)
     polls = stream_source(spark, polls_path, POLLS_SCHEMA, max_files)
     writer = polls.writeStream.foreachBatch(lambda b, _e: ingest_batch(spark, b, out))
     _run(writer, f"{out}/checkpoint")

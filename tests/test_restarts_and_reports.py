@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airshed.plans import forecasts, quality, scoring
 from airshed.schemas import MEASURES
-from airshed.sources.feature_store import _note_swap, upsert_table
+from airshed.sources.feature_store import is_committed, read_dates, upsert_table
 
 ROWS = "key int, date date, value int"
 
@@ -18,21 +18,29 @@ def day(n):
     return dt.date(2025, 1, n)
 
 
+def stored(spark, path):
+    return {tuple(r) for r in read_dates(spark, path).select("key", "value").collect()}
+
+
 def test_first_write_that_was_stopped_is_done_again(spark, tmp_dir):
     path = f"{tmp_dir}/table"
-    os.makedirs(f"{path}/_temporary/0")
-    upsert_table(spark, spark.createDataFrame([(1, day(1), 10)], ROWS), path, ["key"], "date")
-    assert [tuple(r) for r in spark.read.schema(ROWS).parquet(path).select("key", "value").collect()] == [(1, 10)]
-
-
-def test_stopped_swap_is_finished_by_the_next_upsert(spark, tmp_dir):
-    path, stage = f"{tmp_dir}/table", f"{tmp_dir}/stage"
-    upsert_table(spark, spark.createDataFrame([(1, day(1), 10), (2, day(2), 20)], ROWS), path, ["key"], "date")
-    # As if the job had ended after staging day 1 and noting it, before replacing it.
-    spark.createDataFrame([(1, day(1), 11)], ROWS).write.partitionBy("date").parquet(stage)
-    _note_swap(spark, f"{path}-swaps", 1 << 62, stage)
-    assert upsert_table(spark, spark.createDataFrame([(2, day(2), 21)], ROWS), path, ["key"], "date") == 1
-    assert {tuple(r) for r in spark.read.parquet(path).select("key", "value").collect()} == {(1, 11), (2, 21)}
+    os.makedirs(f"{path}/data/half/_temporary/0")
+    os.makedirs(f"{path}/manifests/1/_temporary/0")
+    assert not is_committed(spark, path)
+    upsert_table(spark, spark.createDataFrame([(1, day(1), 10)], ROWS), path, ["key"])
+    assert stored(spark, path) == {(1, 10)}
+
+
+def test_stopped_upsert_leaves_the_table_as_it_was(spark, tmp_dir):
+    path = f"{tmp_dir}/table"
+    upsert_table(spark, spark.createDataFrame([(1, day(1), 10), (2, day(2), 20)], ROWS), path, ["key"])
+    # As if the job had ended after writing day 1 and while writing the manifest.
+    spark.createDataFrame([(1, day(1), 11)], ROWS).write.partitionBy("date").parquet(f"{path}/data/half")
+    os.makedirs(f"{path}/manifests/2/_temporary/0")
+    assert stored(spark, path) == {(1, 10), (2, 20)}
+    assert upsert_table(spark, spark.createDataFrame([(2, day(2), 21), (3, None, 30)], ROWS), path, ["key"]) == 2
+    assert stored(spark, path) == {(1, 10), (2, 21), (3, 30)}
+    assert upsert_table(spark, spark.createDataFrame([], ROWS), path, ["key"]) == 0
 
 
 def tables(spark, root, readings, issued=(), stations=()):
