@@ -164,10 +164,12 @@ def plan_sequences(
 def pack(pieces: DataFrame, capacity: int, rows_per_block: int = 100_000) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``capacity``.
 
-    Pieces fill each sequence without gaps from offset 0.  ``pieces`` must hold
-    ``doc_id`` and ``piece`` and be cheap to read twice, such as a stored table.
-    Pieces of a length are numbered in blocks, so that a length which most
-    pieces share is spread over many tasks.  No pieces give no rows.
+    Pieces fill each sequence without gaps from offset 0.  ``pieces`` must hold a
+    unique number ``row``, which the result leaves out, and be cheap to read
+    repeatedly, such as a stored table.  Only the numbers and lengths are placed; the
+    pieces themselves are joined with their places.  Pieces of a length are numbered
+    in blocks, so that a length which most pieces share is spread over many tasks.  No
+    pieces give no rows.
     """
     import numpy as np
 
@@ -185,33 +187,34 @@ def pack(pieces: DataFrame, capacity: int, rows_per_block: int = 100_000) -> Dat
     # Of each run of same-length pieces: length and first number as one key, first sequence, pieces in a sequence, offset.
     plan = np.array([(x << 44 | number, *rest) for x, number, *rest in placed], np.int64).reshape(-1, 4)
 
-    block = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(blocks))
-    numbered = pieces.withColumn("_block", block).withColumn(
-        "_number", F.row_number().over(Window.partitionBy("length", "_block").orderBy("doc_id", "piece")) - 1
-    )
-    sizes = pieces.groupBy("length", block.alias("_block")).count()
-    before = Window.partitionBy("length").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    bases = sizes.select("length", "_block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_base"))
+    block = F.pmod(F.xxhash64("row"), F.lit(blocks)).alias("block")
+    narrow = pieces.select("row", F.col("length").cast("long").alias("length"), block)
+    number = F.row_number().over(Window.partitionBy("length", "block").orderBy("row")) - 1
+    before = Window.partitionBy("length").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    bases = narrow.groupBy("length", "block").count()
+    bases = bases.select("length", "block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("base"))
+    numbered = narrow.withColumn("number", number).join(bases, ["length", "block"])
 
-    def place(batches):
-        import pyarrow as pa
+    def place(frames):
+        import gc
 
-        # Arrow batches hand the ids on without a copy of each as a Python object.
-        for batch in batches:
-            length, number = (batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("length", "_number"))
+        import pandas as pd
+
+        # The worker may still hold the words that it remembered while encoding.
+        encoder.cache_clear()
+        gc.collect()
+        for frame in frames:
+            length, number = frame["length"].to_numpy(), frame["number"].to_numpy()
             key, sequence, n, offset = plan[np.searchsorted(plan[:, 0], length << 44 | number, "right") - 1].T
             nth = number - (key & ((1 << 44) - 1))
-            columns = [*batch.columns[:-1], pa.array(sequence + nth // n), pa.array(offset + nth % n * length)]
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], "sequence_id", "offset"])
+            yield pd.DataFrame({"row": frame["row"], "sequence_id": sequence + nth // n, "offset": offset + nth % n * length})
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return (
-        numbered.join(bases, ["length", "_block"])
-        .select(*pieces.columns, (F.col("_number") + F.col("_base")).alias("_number"))
-        .mapInArrow(place, f"{schema}, sequence_id long, offset long")
-    )
+    numbered = numbered.select("row", "length", (F.col("number") + F.col("base")).alias("number"))
+    places = stored(numbered.mapInPandas(place, "row long, sequence_id long, offset long"), "places")
+    return pieces.join(places, "row").drop("row")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Cut documents into token pieces and place them in sequences."""
-    return pack(stored(cut_documents(docs, tokenizer, capacity, end_id), "pieces"), capacity)
+    pieces = cut_documents(docs, tokenizer, capacity, end_id).withColumn("row", F.monotonically_increasing_id())
+    return pack(stored(pieces, "pieces"), capacity)
