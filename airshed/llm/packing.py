@@ -35,7 +35,8 @@ def cut_documents(
     def cut(frames):
         import pandas as pd
 
-        encode = encoder(tokenizer).encode
+        # Fewer words than by default, as other work shares the worker's memory.
+        encode = encoder(tokenizer, 250_000).encode
         for frame in frames:
             for at in range(0, len(frame), 1_000):
                 rows, part = [], frame.iloc[at : at + 1_000]

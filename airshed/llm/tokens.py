@@ -140,6 +140,6 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> TextEncoder:
+def encoder(path: str, max_words: int = 450_000) -> TextEncoder:
     """The worker process's encoder for a tokenizer file, kept between tasks."""
-    return TextEncoder(path)
+    return TextEncoder(path, max_words)
