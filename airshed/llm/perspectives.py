@@ -13,8 +13,17 @@ from pyspark.sql import functions as F
 START, END = "<|im_start|>", "<|im_end|>"
 
 
+def without_marks(text: Column) -> Column:
+    """``text`` without turn marks.
+
+    Taking marks out can join what was around them to a new mark; those are broken
+    by a blank, which cannot make another.
+    """
+    return F.regexp_replace(F.regexp_replace(text, r"<\|im_(start|end)\|>", ""), r"<\|(?=im_(start|end)\|>)", "< |")
+
+
 def _header(role: Column, speaker: Column) -> Column:
-    named = F.concat(F.lit("user name="), F.regexp_replace(role, r"\s+", "_"))
+    named = F.concat(F.lit("user name="), F.regexp_replace(without_marks(role), r"\s+", "_"))
     who = F.when(role == speaker, "assistant").when(role == "system", "system").when(role.isNull(), "user").otherwise(named)
     return F.concat(F.lit(START), who, F.lit("\n"))
 
@@ -34,17 +43,16 @@ def rotate_perspectives(
     such and are no speaker's.  Turns without a role come from an unnamed user; a
     null text is empty; repeated rows count once; turns with one number follow
     each other by role and text; rows without a conversation are left out.  Marks
-    inside a text are taken out of it.  A dialogue without speakers has no row.
+    inside a text or a name are taken out of it.  A dialogue without speakers has no row.
 
     Long dialogues come in parts of ``part_turns`` turn numbers, so that no task
     has to hold a whole one.  The parts' texts follow each other.
     """
-    clean = F.regexp_replace(F.coalesce(text_col, F.lit("")), r"<\|im_(start|end)\|>", "")
     turns = turns.select(
         F.col(conv_col).alias("conv_id"),
         F.col(turn_col).cast("long").alias("turn"),
         F.col(role_col).alias("role"),
-        clean.alias("said"),
+        without_marks(F.coalesce(text_col, F.lit(""))).alias("said"),
     )
     turns = turns.where("conv_id is not null").distinct()
     speakers = turns.where("role != 'system'").select("conv_id", F.col("role").alias("speaker")).distinct()
