@@ -44,9 +44,10 @@ def parse_wall_clock(c) -> Column:
 
 
 def parse_decimal(c) -> Column:
-    """Trimmed decimal text to DOUBLE; empty, NaN, Infinity and junk give NULL."""
+    """Trimmed decimal text to DOUBLE; empty, NaN, Infinity, numbers too large for a DOUBLE and junk give NULL."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
+    value = t.try_cast("double")
+    return F.when(t.rlike(DECIMAL_TEXT) & (F.abs(value) < float("inf")), value)
 
 
 def fill_from_left(cols: list[str], default: float = 0.0) -> list[Column]:

@@ -183,3 +183,10 @@ def test_adaptive_buckets_split_a_dense_station_and_keep_results(spark):
     for r in filled.collect():
         i = int(round((r.datetime - T0).total_seconds() / 17))
         assert r.v == float(i - i % 5)
+
+
+def test_numbers_beyond_a_double_are_missing(spark):
+    from airshed.functions.cleaning import parse_decimal
+
+    texts = spark.createDataFrame([("1e999",), ("-1e999",), (" 1.5e2 ",), ("NaN",)], "x string")
+    assert [r[0] for r in texts.select(parse_decimal("x")).collect()] == [None, None, 150.0, None]
