@@ -2,17 +2,20 @@
 
 A keyed Feistel network permutes all values of a format, so a card number
 becomes another valid card number and a date another date.  The same value gets
-the same pseudonym in every document, and two values never share one.
+the same pseudonym in every document, and two values never share one.  A value
+of one or two characters may be its own pseudonym.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect, insort
 from collections.abc import Callable
 from datetime import date, datetime, timedelta
 from functools import lru_cache
 from hashlib import blake2b
 from math import prod
+from unicodedata import category
 
 from pyspark.sql import DataFrame
 
@@ -106,17 +109,25 @@ def calendar_date(text: str, key: bytes) -> str:
     return text
 
 
+@lru_cache(10_000)
+def same_kind(c: str) -> str:
+    """Characters that may stand for ``c``: letters or digits for those of ASCII, else neighbours of its Unicode category."""
+    if c in LETTERS or c in DIGITS:
+        return LETTERS if c in LETTERS else DIGITS
+    block = map(chr, range(ord(c) & ~127, (ord(c) & ~127) + 128))
+    return "".join(x for x in block if category(x) == category(c) and (x == c or x not in "\"'"))
+
+
 def letters_and_digits(text: str, key: bytes) -> str:
-    """Small letters and digits, each within its kind; for e-mail names and passwords."""
-    at = [i for i, c in enumerate(text.lower()) if c in LETTERS or c in DIGITS]
-    plain = "".join(text[i].lower() for i in at)
-    if len(plain) < 2:
-        plain, at = plain + "a" * (2 - len(plain)), at or [0]
-        return text[: at[0]] + permuted_text(plain, key, [LETTERS + DIGITS] * 2) + text[at[0] + 1 :]
-    new = permuted_text(plain, key, [LETTERS if c in LETTERS else DIGITS for c in plain])
+    """Letters and digits, or symbols if there is nothing else, each within its kind; for e-mail names and passwords.
+
+    Capitals of ASCII stand for the same value as small letters.
+    """
+    at = [i for i, c in enumerate(text) if c.isalnum()] or range(len(text))
+    plain = [text[i].lower() if text[i].isascii() else text[i] for i in at]
     out = list(text)
-    for i, c in zip(at, new):
-        out[i] = c.upper() if out[i].isupper() else c
+    for i, c in zip(at, permuted_text("".join(plain), key, list(map(same_kind, plain)))):
+        out[i] = c.upper() if text[i].isascii() and text[i].isupper() else c
     return "".join(out)
 
 
@@ -161,10 +172,12 @@ class Pseudonymizer:
         for pattern, permute in self.kinds if re.search("[0-9@=:]", text) else ():
             for found in pattern.finditer(text):
                 a, b = found.span("v" if "v" in pattern.groupindex else 0)
-                if not any(x < b and a < y for x, y, _ in done) and (new := permute(text[a:b])) != text[a:b]:
-                    done.append((a, b, new))
+                i = bisect(done, (a,))
+                free = (not i or done[i - 1][1] <= a) and (i == len(done) or b <= done[i][0])
+                if free and (new := permute(text[a:b])) != text[a:b]:
+                    insort(done, (a, b, new))
         out, end = [], 0
-        for a, b, new in sorted(done):
+        for a, b, new in done:
             out += [text[end:a], new]
             end = b
         return "".join([*out, text[end:]]), len(done)

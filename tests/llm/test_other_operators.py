@@ -79,6 +79,23 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert {r["doc"]: r["text"] for r in pseudonymize(docs, b"key").collect()} == {1: new, 2: None, 3: ""}
 
 
+def test_short_values_keep_length_and_differ():
+    replace = Pseudonymizer(b"key")
+    # Passwords made up for this test.
+    hidden = lambda value: replace(f"password={value}")[0].removeprefix("password=")
+    for values in ("abcdefghijklmnopqrstuvwxyz", "0123456789", "!#%&*,./:;?@", "абвгд", ["!!!", "!?!", "a!", "a!!", "пароль", "п1"]):
+        new = [hidden(value) for value in values]
+        assert len(set(new)) == len(values) and list(map(len, new)) == list(map(len, values))
+    assert hidden("пароль") != "пароль" and hidden("!!!") != "!!!" and hidden("a!!")[1:] == "!!"
+
+
+def test_many_values_in_one_text():
+    # Addresses made up for this test; overlapping kinds must not be replaced twice.
+    text = " ".join(f"password=user{i}@mail.example.com" for i in range(20_000))
+    new, n = Pseudonymizer(b"key")(text)
+    assert n == 20_000 and len(new) == len(text) and len(set(new.split())) == n
+
+
 def test_phone_numbers_with_any_area_code():
     replace = Pseudonymizer(b"key")
     # Phone numbers made up for this test.
