@@ -5,9 +5,11 @@ that can matter are sorted.  Each window of ``length`` bytes picks an anchor, a
 shorter run of its own bytes chosen by their content, so equal windows have
 equal anchors.  Windows next to each other mostly share one, and such a run of
 windows is a single row.  Runs whose anchor occurs once hold no repeat; runs
-with equal text are repeats of each other.  The texts that remain, with one
-anchor but different surroundings, are sorted per anchor by bucket-pointer
-refinement.
+with equal text are repeats of each other.  The texts that remain have one
+anchor but different surroundings.  A repeat covers at least half of the bytes
+that a window adds to its anchor on one side of it, so only texts that share
+that much on either side with another one are sorted, per anchor, by
+bucket-pointer refinement.
 """
 
 from __future__ import annotations
@@ -94,10 +96,15 @@ def anchored_runs(data: bytes, limits, length: int, anchor: int):
 
 
 def _find_runs(length: int, anchor: int):
+    side = -(-(length - anchor) // 2)
+
     def find(frames):
         import numpy as np
         import pandas as pd
-        from xxhash import xxh3_64_intdigest
+        from xxhash import xxh3_64_intdigest, xxh32_intdigest
+
+        def side_hash(data, a, b, whole):
+            return xxh32_intdigest(data[a:b]) if whole else -1
 
         def runs(parts):
             data = b"".join(p[2] for p in parts)
@@ -113,6 +120,8 @@ def _find_runs(length: int, anchor: int):
                     "windows": count,
                     "anchor": np.array([xxh3_64_intdigest(data[a : a + anchor]) for _, _, a in places], np.uint64).view(np.int64),
                     "span": np.array([xxh3_64_intdigest(data[s:e], a - s) for s, e, a in places], np.uint64).view(np.int64),
+                    "before": np.array([side_hash(data, a - side, a, a - side >= s) for s, _, a in places], np.int64),
+                    "after": np.array([side_hash(data, a + anchor, a + anchor + side, a + anchor + side <= e) for _, e, a in places], np.int64),
                 }
             )
 
@@ -220,7 +229,7 @@ def repeated_passages(
     """
     named = texts(docs, id_col, text_col)
     anchor = max(1, length // 3)
-    schema = "doc long, start long, windows long, anchor long, span long"
+    schema = "doc long, start long, windows long, anchor long, span long, before long, after long"
     runs = stored(named.mapInPandas(_find_runs(length, anchor), schema), "runs")
 
     spans = runs.groupBy("anchor", "span").agg(
@@ -228,11 +237,18 @@ def repeated_passages(
         F.min("doc").alias("doc"),
         F.min_by("start", "doc").alias("start"),
         F.min("windows").alias("windows"),
+        F.min("before").alias("before"),
+        F.min("after").alias("after"),
     )
     spans = stored(spans, "spans")
     equal = runs.join(spans.where("places > 1").select("anchor", "span"), ["anchor", "span"])
     several = spans.groupBy("anchor").agg(F.count("*").alias("texts")).where("texts > 1")
-    open_ = spans.join(several, "anchor").select("doc", "anchor", "start", "windows", "texts")
+    near = stored(spans.join(several, "anchor"), "near")
+    open_ = near
+    for side in ("before", "after"):
+        shared = near.where(F.col(side) >= 0).groupBy("anchor", side).agg(F.count("*").alias(f"{side}_texts"))
+        open_ = open_.join(shared.where(f"{side}_texts > 1"), ["anchor", side], "left")
+    open_ = open_.where("before_texts > 1 or after_texts > 1").select("doc", "anchor", "start", "windows", "texts")
 
     wanted = F.collect_list(F.struct("anchor", "start", "windows")).alias("wanted")
 
