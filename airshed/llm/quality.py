@@ -3,8 +3,8 @@
 Positive-unlabelled learning needs no negative examples.  With the share ``p``
 of good documents in the corpus, the risk over bad documents is that over all
 documents less ``p`` times that over the good ones.  On a sample this estimate
-can fall below zero, which means overfitting; the non-negative estimator then
-steps back instead of following it further.
+can fall below zero, which means overfitting; the fit then steps back instead
+of following it further.
 """
 
 from __future__ import annotations
@@ -68,22 +68,49 @@ def expand(features, centre, scale):
     return np.hstack([z, z * z, np.ones((len(z), 1))])
 
 
-def fit_positive_unlabelled(positive, unlabelled, prior: float, steps: int = 1_000, rate: float = 0.3, decay: float = 1e-4):
+def losses(x, weights):
+    """Sum, slope and curvature of the loss of calling every row of ``x`` bad."""
+    import numpy as np
+
+    at = x @ weights
+    chance = 1 / (1 + np.exp(-np.clip(at, -30, 30)))
+    return np.logaddexp(0, at).sum(), chance @ x, (x * (chance * (1 - chance))[:, None]).T @ x
+
+
+def fit_positive_unlabelled(positive, unlabelled, prior: float, steps: int = 20, decay: float = 3e-3):
     """Weights of a logistic scorer that minimise the non-negative positive-unlabelled risk.
 
-    Both inputs are expanded feature matrices.  A step where the estimated risk
-    over bad documents is negative goes up that estimate and not down the whole.
+    ``positive`` is an expanded feature matrix.  ``unlabelled`` maps weights to
+    the mean of ``losses`` over all unlabelled rows.  For the logistic loss the
+    risk over good documents less their part of the risk over bad ones is linear,
+    so the whole is convex and Newton's method needs few steps.  A step after
+    which the estimated risk over bad documents is negative, or the whole has not
+    fallen, is halved.
     """
     import numpy as np
 
-    chance = lambda x, w: 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+    pull = prior * positive.mean(0)
+
+    def risk(weights):
+        loss, slope, curve = unlabelled(weights)
+        bad = loss - prior * losses(positive, weights)[0] / len(positive)
+        whole = loss - pull @ weights + decay / 2 * weights @ weights
+        return bad, whole, slope - pull + decay * weights, curve + decay * np.eye(len(weights))
+
     weights = np.zeros(positive.shape[1])
+    _, best, slope, curve = risk(weights)
+    step = -np.linalg.solve(curve, slope)
     for _ in range(steps):
-        p, u = chance(positive, weights), chance(unlabelled, weights)
-        bad = -np.log1p(-u + 1e-12).mean() + prior * np.log1p(-p + 1e-12).mean()
-        bad_slope = u @ unlabelled / len(u) - prior * (p @ positive) / len(p)
-        good_slope = -prior * ((1 - p) @ positive) / len(p)
-        weights -= rate * ((good_slope + bad_slope if bad >= 0 else -bad_slope) + decay * weights)
+        bad, whole, new_slope, new_curve = risk(weights + step)
+        if bad < 0 or whole > best:
+            step = step / 2
+        else:
+            weights, gain, best = weights + step, best - whole, whole
+            step = -np.linalg.solve(new_curve, new_slope)
+            if gain < 1e-5:
+                break
+        if np.abs(step).max() < 1e-2:
+            break
     return weights
 
 
@@ -98,6 +125,31 @@ def document_features(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     return texts(docs, id_col, text_col).mapInPandas(run, "doc long, features array<double>")
 
 
+def mean_losses(known: DataFrame, centre, scale):
+    """A function from weights to the mean of ``losses`` over all rows of ``known``."""
+    import numpy as np
+    import pandas as pd
+
+    width = 2 * len(FEATURES) + 1
+
+    def at(weights):
+        def run(frames):
+            total, rows = np.zeros(1 + width + width * width), 0
+            for frame in frames:
+                for first in range(0, len(frame), 4_096):
+                    x = expand(np.stack(frame["features"].iloc[first : first + 4_096]), centre, scale)
+                    total += np.concatenate([np.ravel(part) for part in losses(x, weights)])
+                    rows += len(x)
+            yield pd.DataFrame({"place": np.arange(len(total) + 1), "part": [*total, rows]})
+
+        parts = known.select("features").mapInPandas(run, "place int, part double")
+        *sums, rows = [r[1] for r in parts.groupBy("place").agg(F.sum("part")).orderBy("place").collect()]
+        means = np.array(sums) / rows
+        return means[0], means[1 : width + 1], means[width + 1 :].reshape(width, width)
+
+    return at
+
+
 def score_quality(features: DataFrame, labels: DataFrame, max_rows: int = 20_000, margin: float = 0.02) -> DataFrame:
     """``doc`` and ``score`` (0 to 1, higher is better) of every row of ``features``.
 
@@ -107,27 +159,26 @@ def score_quality(features: DataFrame, labels: DataFrame, max_rows: int = 20_000
     good ones among the labels, less ``margin``, is the class prior: too high a
     prior makes good text look bad, too low a one costs little.
 
-    Features are standardised by their mean and spread over all rows that may be
-    learned from.  The model is fitted on at most ``max_rows`` positives and
-    ``max_rows`` documents of any kind, those that come first by a hash of the
-    id.  Without positives every score is 0.5.
+    All rows that may be learned from are the unlabelled text: each step of the
+    fit is one aggregate over them.  Of the labelled positives about ``max_rows``
+    are used, picked by a hash of the id.  Repeated rows count as often as they
+    occur and get equal scores.  Without positives every score is 0.5.
     """
     import numpy as np
 
     known = features.where("learn")
     labelled = labels.where("good in (0, 1)").join(known.select("doc").distinct(), "doc", "left_semi")
-    prior = labelled.agg(F.avg("good")).first()[0]
+    prior, n_good = labelled.agg(F.avg("good"), F.sum("good")).first()
     if not prior:
         return features.select("doc", F.lit(0.5).alias("score"))
-    sample = lambda df: df.orderBy(F.xxhash64("doc"), "doc").limit(max_rows).select("features").toPandas()["features"]
-    positive = np.stack(sample(known.join(labelled.where("good = 1").select("doc").distinct(), "doc", "left_semi")))
-    unlabelled = np.stack(sample(known))
+    chosen = labelled.where("good = 1").select("doc").distinct()
+    if n_good > max_rows:
+        chosen = chosen.where(F.pmod(F.xxhash64("doc"), F.lit(1 << 30)) < int(max_rows / n_good * (1 << 30)))
+    positive = np.stack(known.join(chosen, "doc", "left_semi").select("features").toPandas()["features"])
     moments = known.agg(*[f(F.col("features")[i]) for f in (F.avg, F.stddev_pop) for i in range(len(FEATURES))]).first()
     centre, spread = np.array(moments, np.float64).reshape(2, -1)
     scale = spread + 1e-6
-    weights = fit_positive_unlabelled(
-        expand(positive, centre, scale), expand(unlabelled, centre, scale), max(float(prior) - margin, margin)
-    )
+    weights = fit_positive_unlabelled(expand(positive, centre, scale), mean_losses(known, centre, scale), max(float(prior) - margin, margin))
 
     def run(frames):
         for frame in frames:

@@ -179,3 +179,29 @@ def test_quality_standardises_by_all_rows(spark, monkeypatch):
     score_quality(features, labels, max_rows=5)
     known = np.array([r["features"] for r in features.where("learn").collect()])
     assert np.allclose(used[0][0], known.mean(0)) and np.allclose(used[0][1], known.std(0) + 1e-6)
+
+
+def test_quality_fit_uses_every_unlabelled_row(spark):
+    rng = np.random.default_rng(5)
+    rows = rng.normal(size=(700, len(quality.FEATURES)))
+    df = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(rows)], "doc long, features array<double>").repartition(5)
+    centre, scale, weights = rows.mean(0), rows.std(0), rng.normal(size=2 * rows.shape[1] + 1) / 9
+    loss, slope, curve = quality.mean_losses(df, centre, scale)(weights)
+    x = quality.expand(rows, centre, scale)
+    chance = 1 / (1 + np.exp(-x @ weights))
+    assert np.isclose(loss, -np.log(1 - chance).mean()) and np.allclose(slope, chance @ x / len(x))
+    assert np.allclose(curve, np.einsum("n,ni,nj->ij", chance * (1 - chance), x, x) / len(x))
+
+
+def test_positive_unlabelled_fit_finds_the_least_risk():
+    # Two overlapping clusters; the positives are labelled, the rest is a mixture.
+    rng = np.random.default_rng(6)
+    cluster = lambda n, at: np.column_stack([rng.normal(at, 1, n), np.ones(n)])
+    positive, mixed = cluster(3_000, 1), np.vstack([cluster(3_000, 1), cluster(3_000, -1)])
+    unlabelled = lambda w: tuple(part / len(mixed) for part in quality.losses(mixed, w))
+    weights = quality.fit_positive_unlabelled(positive, unlabelled, 0.5, decay=0)
+    assert abs(weights[0] - 2) < 0.3 and abs(weights[1]) < 0.2  # the true log odds are 2x
+    bad = lambda w: unlabelled(w)[0] - 0.5 * quality.losses(positive, w)[0] / len(positive)
+    # With too high a prior the risk over bad rows would fall below zero.
+    tight = quality.fit_positive_unlabelled(positive, lambda w: tuple(p / 3_000 for p in quality.losses(mixed[:3_000], w)), 0.99, decay=0)
+    assert quality.losses(mixed[:3_000], tight)[0] / 3_000 >= 0.99 * quality.losses(positive, tight)[0] / 3_000 and bad(weights) > 0
