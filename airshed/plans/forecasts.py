@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from airshed.functions import aqi as A
 from airshed.functions.cleaning import null_if_nan
 from airshed.functions.formatting import one_decimal_text
-from airshed.functions.time import add_hours, hour_from_index, hour_index
+from airshed.functions.time import add_hours, epoch_micros, hour_from_index, hour_index
 from airshed.operators.lag_models import column_series, forecast_series
 from airshed.operators.lags import forecast_seeds, lag_rows_serve
 from airshed.operators.metrics import regression_metrics
+from airshed.operators.quantiles import quantiles
 from airshed.operators.scoring import aqi_tenths, mean_from_tenths, score
+from airshed.plans.ingest import decoded_polls
 from airshed.plans.timeseries import trend
 from airshed.session import scratch_dir
+from airshed.sources.payloads import joined_rows
 from airshed.sources.tables import read_table
 
 TODAY = "2025-01-20"
@@ -134,27 +137,72 @@ def history_with_forecast(spark: SparkSession, root: str, today: str = TODAY, n:
     return actual.unionByName(fc)
 
 
-def forecast_pairs(spark: SparkSession, root: str) -> DataFrame:
-    """Stored forecasts with a prediction, paired with the mean actual AQI of the hour that begins at their time.
+def with_actuals(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
+    """Forecast rows plus ``actual``, the station's mean AQI in the hour that begins at their ``datetime``.
 
-    Most forecasts are for full hours and share one mean per station and clock
-    hour.  The others are matched with the single readings of the two clock
-    hours that their 60 minutes touch.  The AQI is summed as exact tenths.
+    Rows without one are left out.  Most forecasts are for full hours and share
+    one mean per station and clock hour.  The others are matched with the single
+    readings of the two clock hours that their 60 minutes touch.  The AQI is
+    summed as exact tenths.
     """
-    f = distinct_forecasts(spark, root).where(null_if_nan("pred_aqi").isNotNull()).withColumn("h", hour_index("datetime"))
-    s = score(read_table(spark, root, "readings").select("station_id", "datetime", *A_INPUTS), only_scored=True)
+    s = score(readings.select("station_id", "datetime", *A_INPUTS), only_scored=True)
     s = s.select("station_id", hour_index("datetime").alias("h"), F.col("datetime").alias("at"), aqi_tenths().alias("tenths"))
     mean = mean_from_tenths(F.sum("tenths"), F.count(F.lit(1))).alias("actual")
-    columns = ["run_id", "station_id", "issued_at", "step", "datetime", "pred_aqi", "model_name", "model_version"]
+    f = forecasts.withColumn("h", hour_index("datetime"))
 
     full = hour_from_index(F.col("h")) == F.col("datetime")
-    on_hour = f.where(full).join(s.groupBy("station_id", "h").agg(mean), ["station_id", "h"]).select(*columns, "actual")
-    touched = f.where(~full).select(*columns, F.explode(F.array("h", F.col("h") + 1)).alias("h"))
+    on_hour = f.where(full).join(s.groupBy("station_id", "h").agg(mean), ["station_id", "h"]).select(*forecasts.columns, "actual")
+    times = f.where(~full).select("station_id", "datetime", F.explode(F.array("h", F.col("h") + 1)).alias("h")).distinct()
     within = (F.col("at") >= F.col("datetime")) & (F.col("at") < add_hours("datetime", F.lit(1)))
-    off_hour = touched.join(s, ["station_id", "h"]).where(within).groupBy(*columns).agg(mean)
+    means = times.join(s, ["station_id", "h"]).where(within).groupBy("station_id", "datetime").agg(mean)
+    off_hour = f.where(~full).join(means, ["station_id", "datetime"]).select(*forecasts.columns, "actual")
     return on_hour.union(off_hour)
 
 
+def forecast_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Stored forecasts with a prediction, paired with the mean actual AQI of the hour that begins at their time."""
+    columns = ["run_id", "station_id", "issued_at", "step", "datetime", "pred_aqi", "model_name", "model_version"]
+    f = distinct_forecasts(spark, root).where(null_if_nan("pred_aqi").isNotNull())
+    return with_actuals(f.select(*columns), read_table(spark, root, "readings"))
+
+
+def feed_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Errors of the hours ahead that the feed itself predicts in each poll, per hour ahead.
+
+    A yardstick for stored forecasts: a model that does no better than the
+    feed's own outlook adds nothing.  Part hours ahead round up.
+    """
+    decoded = decoded_polls(spark, root).where(F.col("http_status") == 200)
+    hours = F.ceil((epoch_micros("datetime") - epoch_micros("polled_at")) / 3_600_000_000).cast("int")
+    ahead = joined_rows(decoded, "poll_id", ["station_id", "polled_at"]).where(F.col("datetime") > F.col("polled_at"))
+    ahead = score(ahead.select("station_id", "datetime", hours.alias("hours_ahead"), *A_INPUTS), only_scored=True)
+    predicted = ahead.select("station_id", "datetime", "hours_ahead", F.col("aqi").alias("predicted"))
+    pairs = with_actuals(predicted, read_table(spark, root, "readings"))
+    m = regression_metrics(pairs, ["hours_ahead"], "actual", "predicted")
+    return m.select("hours_ahead", F.col("n").alias("pairs"), "mae", "rmse")
+
+
+def forecast_bands(spark: SparkSession, root: str, low: float = 0.1, high: float = 0.9) -> DataFrame:
+    """Each station's latest stored forecast with a range from the errors of earlier runs.
+
+    Errors of all stations are pooled by forecast day (steps 1-24, 25-48, 49-72);
+    a station's latest run adds none.  The range is the prediction plus the
+    ``low`` and ``high`` quantile of its day's errors, null without errors.
+    """
+    forecasts = distinct_forecasts(spark, root)
+    latest = forecasts.groupBy("station_id").agg(F.max(F.struct("issued_at", "run_id"))["run_id"].alias("run_id"))
+    day = F.floor((F.col("step") - 1) / 24).alias("day")
+    earlier = forecast_pairs(spark, root).join(latest, ["station_id", "run_id"], "left_anti")
+    pools = quantiles(earlier.select(day, (F.col("actual") - F.col("pred_aqi")).alias("error")), "day", "error", [low, high])
+    rows = forecasts.join(latest, ["station_id", "run_id"], "left_semi").withColumn("pred_aqi", null_if_nan("pred_aqi"))
+    return rows.withColumn("day", day).join(pools, "day", "left").select(
+        "station_id", "run_id", "step", "datetime", "pred_aqi",
+        F.coalesce("n", F.lit(0)).cast("long").alias("errors"),
+        (F.col("pred_aqi") + F.col("quantiles")[0]).alias("low"),
+        (F.col("pred_aqi") + F.col("quantiles")[1]).alias("high"),
+    )
+
+
 def forecast_accuracy_by_step(spark: SparkSession, root: str) -> DataFrame:
     """MAE, RMSE, R² and accuracy of stored forecasts per horizon step."""
     m = regression_metrics(forecast_pairs(spark, root), ["step"], "actual", "pred_aqi")

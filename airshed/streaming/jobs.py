@@ -1,6 +1,6 @@
-"""Streaming jobs: hourly ingest, current air quality, hourly PM2.5 aggregates.
+"""Streaming jobs: hourly ingest, current air quality, notifications, hourly PM2.5 aggregates.
 
-All three read a table folder as a file stream with a declared schema and
+All read a table folder as a file stream with a declared schema and
 keep their progress in a checkpoint folder, so a stopped job resumes where
 it left off.  Late records are accepted whenever they arrive: state is
 keyed by station (and hour), not bounded by a watermark, because a
@@ -9,7 +9,7 @@ redelivered or late poll may concern any past hour.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     IntegerType,
@@ -114,6 +114,64 @@ def streaming_current_aqi(spark: SparkSession, root: str) -> DataFrame:
     return run_current_aqi(spark, table_path(root, "polls"), scratch_dir(spark, "current-aqi"))
 
 
+# Notifications ---------------------------------------------------------------------
+
+REMEMBERED = "station_id string, datetime timestamp_ntz, category string"
+
+
+def newest_hours(polls: DataFrame, remembered: DataFrame) -> DataFrame:
+    """Scored arrivals newer than all their station had before, with the category they replace.
+
+    Polls count in the order in which they landed.  ``remembered`` holds each
+    station's newest hour of earlier batches and takes part as its first arrival.
+    """
+    usable = payloads.decode(polls, "poll_id", "http_status").where(F.col("http_status") == 200)
+    rows = payloads.latest_joined_rows(usable, "poll_id", "polled_at", ["station_id", "polled_at", "landed_at"])
+    scored = score(rows, only_scored=True)
+    best = F.max(F.struct("aqi", "datetime", "category")).alias("m")
+    arrived = scored.groupBy("station_id", "poll_id").agg(F.min("landed_at").alias("landed_at"), best)
+    arrived = arrived.select("station_id", "poll_id", "landed_at", "m.datetime", "m.category", "m.aqi")
+    order = Window.partitionBy("station_id").orderBy("known", "landed_at", "poll_id")
+    known = remembered.withColumn("known", F.lit(0))
+    both = arrived.withColumn("known", F.lit(1)).unionByName(known, allowMissingColumns=True)
+    newest = F.max("datetime").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    later = both.withColumn("newest", newest).where("newest is null or datetime > newest")
+    later = later.withColumn("previous_category", F.lag("category").over(order)).where("known = 1")
+    return later.select("station_id", "datetime", "previous_category", "category", "aqi")
+
+
+def run_notifications(spark: SparkSession, polls_path: str, out: str, max_files: int | None = None) -> DataFrame:
+    """Run the notification stream over everything landed so far; return all notifications.
+
+    A batch reads what the batch before it remembered, and appends its updates and
+    its own memory under its number.  A batch repeated after a stop appends the
+    same rows again, which reading takes once, so none is lost or told twice.
+    """
+    updates, memory = f"{out}/updates", f"{out}/memory"
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        before = f"{memory}/batch={epoch - 1}"
+        known = spark.read.schema(REMEMBERED).parquet(before) if epoch else spark.createDataFrame([], REMEMBERED)
+        found = newest_hours(batch, known.distinct())
+        found.write.mode("append").parquet(f"{updates}/batch={epoch}")
+        now = spark.read.schema(found.schema).parquet(f"{updates}/batch={epoch}").select(known.columns).union(known)
+        last = now.groupBy("station_id").agg(F.max(F.struct("datetime", "category")).alias("m"))
+        last.select("station_id", "m.datetime", "m.category").write.mode("append").parquet(f"{memory}/batch={epoch}")
+
+    source = stream_source(spark, polls_path, POLLS_SCHEMA, max_files)
+    _run(source.writeStream.foreachBatch(write), f"{out}/checkpoint")
+    schema = "station_id string, datetime timestamp_ntz, previous_category string, category string, aqi double"
+    if not path_exists(spark, updates):
+        return spark.createDataFrame([], schema)
+    found = spark.read.schema(schema).parquet(f"{updates}/batch=*")
+    return found.where("category != previous_category").distinct()
+
+
+def air_quality_notifications(spark: SparkSession, root: str) -> DataFrame:
+    """One row for each change of a station's health category, from the stream of landed polls."""
+    return run_notifications(spark, table_path(root, "polls"), scratch_dir(spark, "notifications"))
+
+
 # Hourly PM2.5 aggregates -----------------------------------------------------------
 
 

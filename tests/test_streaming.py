@@ -4,11 +4,13 @@ and when records are delivered twice."""
 from __future__ import annotations
 
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
 from airshed.plans import ingest
 from airshed.plans.sql import reference_sql
+from airshed.sources.tables import table_path
 from airshed.streaming import jobs
 
 from .compare import assert_rows, assert_same, duck, spark_rows
@@ -79,3 +81,28 @@ def test_hourly_means_stream_equals_batch(spark, tmp_dir):
     )
     got = spark_rows(result.select("station_id", ((F.unix_micros(F.col("hour").cast("timestamp")) / 3_600_000_000).cast("long")).alias("h"), "rows", "pm2_5_mean", "pm2_5_max"))[1]
     assert_rows(got, want, 1e-9)
+
+
+def test_notifications_over_batches_and_after_a_restart(spark, tmp_dir):
+    landed = f"{tmp_dir}/polls"
+    polls = spark.read.schema(jobs.POLLS_SCHEMA).parquet(table_path(data_dir("sf0.001"), "polls")).orderBy("landed_at", "poll_id").collect()
+    want = {tuple(r) for r in jobs.air_quality_notifications(spark, data_dir("sf0.001")).collect()}
+    assert want
+    size = -(-len(polls) // 3)
+    for at in range(0, len(polls), size):
+        spark.createDataFrame(polls[at : at + size], jobs.POLLS_SCHEMA).coalesce(1).write.mode("append").parquet(landed)
+        got = jobs.run_notifications(spark, landed, f"{tmp_dir}/out")
+    assert {tuple(r) for r in got.collect()} == want and got.count() == len(want)
+    # All polls delivered again tell nothing new.
+    spark.createDataFrame(polls, jobs.POLLS_SCHEMA).coalesce(1).write.mode("append").parquet(landed)
+    assert jobs.run_notifications(spark, landed, f"{tmp_dir}/out").count() == len(want)
+
+
+def test_a_repeated_batch_tells_nothing_twice(spark, tmp_dir):
+    out, polls = f"{tmp_dir}/out", table_path(data_dir("sf0.001"), "polls")
+    want = {tuple(r) for r in jobs.run_notifications(spark, polls, out).collect()}
+    # A job stopped after its writes but before its checkpoint does the same batch again.
+    for written in ("updates", "memory"):
+        shutil.copytree(f"{out}/{written}", f"{tmp_dir}/stopped/{written}")
+    again = jobs.run_notifications(spark, polls, f"{tmp_dir}/stopped")
+    assert {tuple(r) for r in again.collect()} == want and again.count() == len(want)
