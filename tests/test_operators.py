@@ -185,6 +185,22 @@ def test_adaptive_buckets_split_a_dense_station_and_keep_results(spark):
         assert r.v == float(i - i % 5)
 
 
+def test_rows_are_never_shuffled_by_station_alone(spark, capsys):
+    """Per-station numbers are broadcast, so a dense station's rows never meet in one task."""
+    from airshed.operators.sequence import key_counts, with_time_buckets
+
+    df = spark.createDataFrame([("a", T0, 1.0)], "station_id string, datetime timestamp_ntz, v double")
+    small = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with_time_buckets(df, ["station_id"], "datetime").explain()
+        df.join(key_counts(df, ["station_id"]), "station_id").explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
+    plans = capsys.readouterr().out
+    assert plans.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plans
+
+
 def test_numbers_beyond_a_double_are_missing(spark):
     from airshed.functions.cleaning import parse_decimal
 
