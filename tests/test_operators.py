@@ -201,6 +201,20 @@ def test_rows_are_never_shuffled_by_station_alone(spark, capsys):
     assert plans.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plans
 
 
+def test_positions_sort_rows_once(spark, capsys):
+    from airshed.operators.sequence import positions
+
+    df = spark.createDataFrame([("a", T0, 1.0)], "station_id string, datetime timestamp_ntz, v double")
+    small = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        positions(df, ["station_id"], [F.col("datetime")], F.to_date("datetime")).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
+    # The rows once, and the small table of offsets for its window and for the join.
+    assert capsys.readouterr().out.count(" Sort [") == 3
+
+
 def test_numbers_beyond_a_double_are_missing(spark):
     from airshed.functions.cleaning import parse_decimal
 
