@@ -215,6 +215,18 @@ def test_positions_sort_rows_once(spark, capsys):
     assert capsys.readouterr().out.count(" Sort [") == 3
 
 
+def test_serving_lags_carry_only_the_columns_asked_for(spark, capsys):
+    from airshed.operators.lags import lag_rows_serve
+    from airshed.schemas import MEASURES
+
+    schema = "station_id string, datetime timestamp_ntz, " + ", ".join(f"{m} double" for m in MEASURES)
+    lag_rows_serve(spark.createDataFrame([], schema)).select("station_id", "aqi", "aqi_lag_24").explain("extended")
+    plan = capsys.readouterr().out.split("Optimized Logical Plan")[1].split("Physical Plan")[0]
+    # Plans are printed from the result down to the input.
+    lags = plan.split("Generate explode")[0]
+    assert "aqi_lag_24" in lags and "uv_index" not in lags
+
+
 def test_numbers_beyond_a_double_are_missing(spark):
     from airshed.functions.cleaning import parse_decimal
 
