@@ -23,16 +23,15 @@ def fill_missing_hours(table: DataFrame, others: dict[str, DataFrame], name: str
     ``others`` come in order of precedence: a row is added only if no earlier source
     has any row of its station in that hour, even one without values.  ``source``
     names where each row came from.  The table's own rows are neither changed nor
-    shuffled: only the keys of hours that the others also have are looked up in it.
+    shuffled: only its distinct hours are, to find the first source of each hour.
     """
     rows = None
     for order, (source, df) in enumerate(others.items()):
         part = df.select(*OBSERVATION_COLUMNS, F.lit(source).alias("source"), F.lit(order).alias("_order"))
         rows = part if rows is None else rows.unionByName(part)
     rows = rows.withColumn("_hour", hour_index("datetime"))
-    first = rows.groupBy(*HOUR_KEYS).agg(F.min("_order").alias("_order"))
-    known = table.select("station_id", hour_index("datetime").alias("_hour")).join(first, HOUR_KEYS, "left_semi").distinct()
-    missing = first.join(known, HOUR_KEYS, "left_anti")
-    added = rows.join(missing, [*HOUR_KEYS, "_order"], "left_semi")
+    stored = table.select("station_id", hour_index("datetime").alias("_hour"), F.lit(-1).alias("_order"))
+    first = stored.unionByName(rows.select(*HOUR_KEYS, "_order")).groupBy(*HOUR_KEYS).agg(F.min("_order").alias("_order"))
+    added = rows.join(first.where(F.col("_order") >= 0), [*HOUR_KEYS, "_order"], "left_semi")
     columns = [*OBSERVATION_COLUMNS, "source"]
     return table.withColumn("source", F.lit(name)).select(*columns).unionByName(added.select(*columns))

@@ -37,6 +37,15 @@ def test_hours_are_filled_by_precedence(spark):
     assert fill_missing_hours(found, {"csv": csv, "poll": poll}).count() == found.count()
 
 
+def test_missing_hours_take_one_join_a_source(spark, capsys):
+    """Each join sorts both its sides in memory, so the rows of a source are joined only once."""
+    from airshed.schemas import MEASURES
+
+    rows = spark.createDataFrame([], "station_id string, datetime timestamp_ntz, " + ", ".join(f"{m} double" for m in MEASURES))
+    fill_missing_hours(rows, {"csv": rows, "poll": rows}).explain()
+    assert capsys.readouterr().out.count("Join") == 2
+
+
 def test_the_latest_delivery_counts(spark):
     rows = observations(spark, [("a", "01:00", 1.0, 1), ("a", "01:00", 2.0, 2), ("a", "01:00", 3.0, 2), ("a", "02:00", 4.0, 1)], ", n int")
     assert sorted(r.pm2_5 for r in from_latest(rows, [F.desc("n")]).collect()) == [2.0, 3.0, 4.0]
