@@ -36,7 +36,7 @@ def cut_documents(
         import pandas as pd
 
         # Fewer words than by default, as other work shares the worker's memory.
-        encode = encoder(tokenizer, 250_000).encode
+        encode = encoder(tokenizer, 60_000).encode
         for frame in frames:
             for at in range(0, len(frame), 1_000):
                 rows, part = [], frame.iloc[at : at + 1_000]
